@@ -11,3 +11,33 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
     configure(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet at ``path``.
+
+    ``mode`` is ``errorifexists`` (create), ``ignore`` (create if absent),
+    ``overwrite`` (replace) or ``append``.
+    """
+    df.write.mode(mode).parquet(path)
+
+
+def write_together(spark: SparkSession, outputs: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write several tables under ``folder`` and mark them committed together.
+
+    Each table goes to ``folder/<name>``; only after all of them succeed is
+    ``folder/_committed`` written.  Readers trust a folder only when the
+    marker exists (:func:`read_committed`), so a failed run leaves nothing
+    that looks complete.  Returns the written tables read back.
+    """
+    for name, df in outputs.items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    spark.createDataFrame([(sorted(outputs),)], "tables array<string>") \
+        .write.mode("errorifexists").json(f"{folder}/_committed")
+    return read_committed(spark, folder, list(outputs))
+
+
+def read_committed(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
+    """Read tables written by :func:`write_together`; fails if not committed."""
+    spark.read.json(f"{folder}/_committed").head()
+    return {n: spark.read.parquet(f"{folder}/{n}") for n in names}
