@@ -114,3 +114,19 @@ def previous_in_order(rows: DataFrame, key: str, order_col: str, image: Column,
     """Add the ``image`` of the previous row of the same key in ``order_col`` order."""
     w = Window.partitionBy(key).orderBy(order_col)
     return rows.withColumn(name, F.lag(image).over(w))
+
+
+def cascade_delete(targets: DataFrame, key: str, children: dict[str, DataFrame],
+                   restricting: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """Delete parent keys with their child rows, unless a restricting child refers to them.
+
+    ``targets`` holds the keys chosen for deletion; ``children`` map a name to
+    a child table whose ``key`` column cascades; ``restricting`` is a child
+    table whose references block a delete.  Returns (deleted keys, blocked
+    keys with their reference count ``rentals``, remaining child tables).
+    """
+    refs = (restricting.join(targets.select(key), key, "left_semi")
+            .groupBy(key).agg(F.count(F.lit(1)).alias("rentals")))
+    deleted = targets.select(key).join(refs.select(key), key, "left_anti")
+    remaining = {name: child.join(deleted, key, "left_anti") for name, child in children.items()}
+    return deleted, refs, remaining

@@ -77,3 +77,12 @@ UNION ALL SELECT customer_id, 'gender_length', gender FROM renters WHERE length(
 UNION ALL SELECT customer_id, 'phone_length', phone FROM renters WHERE length(rtrim(phone, ' ')) > 20
 UNION ALL SELECT customer_id, 'email_length', email FROM renters WHERE length(rtrim(email, ' ')) > 100
 """
+
+RENTAL_REPORT_VIEW_SQL = RENTAL_REPORT_SQL
+
+RENTAL_REPORT_EXPORT_SQL = f"""
+SELECT movie_title, CAST(release_date AS VARCHAR) AS release_date, director_name, customer_name,
+       CAST(age AS VARCHAR) AS age, genre_names, CAST(rental_date AS VARCHAR) AS rental_date,
+       CAST(return_date AS VARCHAR) AS return_date
+FROM ({RENTAL_REPORT_SQL})
+"""
