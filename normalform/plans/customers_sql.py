@@ -146,3 +146,8 @@ nxt AS (SELECT *, lead(changed_at) OVER (PARTITION BY customer_id ORDER BY seq)
 SELECT customer_id, seq, {_OTHERS}, changed_at AS valid_from, valid_to, valid_to IS NULL AS is_current
 FROM nxt WHERE nop <> 'DELETE'
 """
+
+CUSTOMER_FEED_DEDUPE_SQL = """
+SELECT seq, op, customer_id, customer_name, gender, segment, country, city, state, age, changed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM customer_feed) WHERE rn = 1
+"""

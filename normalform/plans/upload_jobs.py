@@ -22,13 +22,18 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_uploads(spark: SparkSession, lines: DataFrame, out: str,
-                   existing: DataFrame | None = None) -> DataFrame:
-    """Import uploads under ``out/tables``; returns the status per upload.
+                   existing: DataFrame | None = None, table_root: str | None = None,
+                   replace_tables: bool = False) -> DataFrame:
+    """Import uploads under ``out/tables`` (or ``table_root``); returns the status per upload.
 
     ``existing`` (table_name) lists tables imported before; an upload whose
-    name is among them fails with ``table_exists``.  Only names and headers
-    of successful uploads reach the driver, one short row per upload.
+    name is among them fails with ``table_exists``.  Headers are validated
+    before anything is written, and a failed upload writes nothing.  Only
+    names and headers of successful uploads reach the driver, one short row
+    per upload.  ``replace_tables`` lets a replayed import rewrite its own
+    tables.
     """
+    table_root = table_root or f"{out}/tables"
     recs = up.records(lines).persist()
     status = up.import_status(lines, recs)
     if existing is not None:
@@ -46,8 +51,9 @@ def import_uploads(spark: SparkSession, lines: DataFrame, out: str,
           .agg(F.array_sort(F.collect_list(F.struct("position", "column_name"))).alias("cols")))
     for row in ok.collect():
         names = [c["column_name"] for c in row["cols"]]
-        up.upload_rows(recs, row["upload_id"], names).write.mode("errorifexists") \
-            .parquet(f"{out}/tables/{row['table_name']}")
+        up.upload_rows(recs, row["upload_id"], names).write \
+            .mode("overwrite" if replace_tables else "errorifexists") \
+            .parquet(f"{table_root}/{row['table_name']}")
     status.write.mode("errorifexists").parquet(f"{out}/status")
     recs.unpersist()
     return status

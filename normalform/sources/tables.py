@@ -41,3 +41,16 @@ def read_committed(spark: SparkSession, folder: str, names: list[str]) -> dict[s
     """Read tables written by :func:`write_together`; fails if not committed."""
     spark.read.json(f"{folder}/_committed").head()
     return {n: spark.read.parquet(f"{folder}/{n}") for n in names}
+
+
+def committed_versions(spark: SparkSession, parent: str) -> list[int]:
+    """Numbers N of the folders ``parent/<N>`` that carry a commit marker."""
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import functions as F
+
+    try:
+        markers = spark.read.json(f"{parent}/*/_committed").select(
+            F.regexp_extract(F.input_file_name(), r"/([0-9]+)/_committed/", 1).alias("v"))
+        return sorted({int(r.v) for r in markers.distinct().collect() if r.v})
+    except AnalysisException:
+        return []
