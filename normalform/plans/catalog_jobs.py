@@ -105,3 +105,15 @@ def rental_report(spark: SparkSession, folder: str) -> DataFrame:
 def rental_report_token(spark: SparkSession, folder: str) -> DataFrame:
     """The rental report crediting every listed director."""
     return RentalTables.from_folder(spark, folder).report("token")
+
+
+# Plots at least this similar (Jaccard over word sets) count as near copies.
+NEAR_DUPLICATE_THRESHOLD = 0.9
+
+
+def plot_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog ids whose full plots are nearly the same text."""
+    from normalform.operators.similarity import similar_pairs
+
+    pairs = similar_pairs(_catalog(spark, folder), "movie_id", "fullplot", NEAR_DUPLICATE_THRESHOLD)
+    return pairs.select(pairs["a"].alias("movie_id_a"), pairs["b"].alias("movie_id_b"), "similarity")
