@@ -110,3 +110,18 @@ SELECT movie_id, count(*) AS versions
 FROM (SELECT DISTINCT * FROM movie_file WHERE movie_id IS NOT NULL)
 GROUP BY movie_id HAVING count(*) >= 2
 """
+
+_PROFILED = ["movie_id", "title", "year", "rating", "runtime", "genre", "released", "director",
+             "imdbrating", "imdbvotes", "plot", "fullplot", "language", "country", "awards",
+             "lastupdated", "type"]
+
+MOVIE_FILE_PROFILE_SQL = f"""
+WITH u AS (SELECT unnest([{", ".join(f"{{'c': '{c}', 'v': {c}}}" for c in _PROFILED)}]) AS s FROM movie_file)
+SELECT s.c AS column_name,
+       count(*) FILTER (WHERE s.v IS NULL) AS nulls,
+       count(*) FILTER (WHERE s.v = '') AS empty_values,
+       count(*) FILTER (WHERE s.v = 'N/A') AS na_values,
+       count(DISTINCT s.v) AS distinct_values,
+       CAST(coalesce(max(length(s.v)), 0) AS INTEGER) AS max_length
+FROM u GROUP BY 1
+"""

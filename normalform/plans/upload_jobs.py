@@ -99,3 +99,53 @@ def upload_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     up.write_text_files(_lines(spark, folder), out)
     back = up.read_text_lines(spark, out)
     return back.select(F.col("upload_id").cast("bigint"), "line_no", "line")
+
+
+def write_modes(spark: SparkSession, lines: DataFrame, database: str, location: str) -> DataFrame:
+    """Apply every DDL mode to the uploads that parse cleanly, in upload order.
+
+    For each mode (``create``, ``create_if_absent``, ``replace``) the valid
+    uploads are written one after another into tables named after their
+    paths, each mode in its own name space; then every table is dropped.
+    Returns one row per upload and mode, and per table for the drop:
+    (upload_id, table_name, mode, outcome, rows after the step).
+    """
+    from normalform.sources.catalog_tables import TableExists, TableStore, all_text_schema
+
+    recs = up.records(lines).persist()
+    status = up.import_status(lines, recs)
+    own_ok = status.where(F.col("error").isNull() | (F.col("error") == "table_exists"))
+    headers = up.header_columns(recs)
+    valid = (own_ok.join(headers, "upload_id")
+             .groupBy("upload_id", "table_name")
+             .agg(F.array_sort(F.collect_list(F.struct("position", "column_name"))).alias("cols"))
+             .orderBy("upload_id").collect())
+    store = TableStore(spark, database, location)
+    log = []
+    for mode in ["create", "create_if_absent", "replace"]:
+        for row in valid:
+            names = [c["column_name"] for c in row["cols"]]
+            table = f"{mode}__{row['table_name']}"
+            data = up.upload_rows(recs, row["upload_id"], names)
+            schema = all_text_schema(names)
+            try:
+                outcome = getattr(store, mode)(table, data, schema)
+            except TableExists:
+                outcome = "table_exists"
+            log.append((row["upload_id"], row["table_name"], mode, outcome, store.rows(table)))
+    for mode in ["create", "create_if_absent", "replace"]:
+        for name in sorted({r["table_name"] for r in valid}):
+            log.append((None, name, f"drop_{mode}", store.drop(f"{mode}__{name}"), None))
+    recs.unpersist()
+    return spark.createDataFrame(
+        log, "upload_id bigint, table_name string, mode string, outcome string, rows bigint")
+
+
+def table_write_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Create, create-if-absent, replace and drop the upload tables."""
+    import re
+    import uuid
+
+    out = scratch_dir(spark, "table_write_modes")
+    database = "normalform_" + re.sub(r"[^0-9a-z]", "", uuid.uuid4().hex)[:12]
+    return write_modes(spark, _lines(spark, folder), database, f"{out}/db")
