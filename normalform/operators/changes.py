@@ -3,19 +3,25 @@
 A change sets or removes the row of its key.  Applying a feed in sequence
 order is resolved set-wise: the image before each change is the image after
 the previous change of the same key (a ``lag`` over the key's changes), or
-the base table's row for the key's first change.  The table afterwards is
+the base table's row for the key's first change.  The previous image is
+found with :func:`normalform.operators.ordered.neighbours`, so a key that
+changes very often is still spread over many tasks.  The table afterwards is
 the base table with each changed key replaced by its last change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normalform.functions.text import int32_or_null, strip_spaces
+from normalform.operators.ordered import neighbours
 
 OPERATIONS = ("INSERT", "UPDATE", "DELETE")
 
+# Sort position of the base table's row, before every change.
+FIRST = -(1 << 63)
+
 
 def normalized_op(op_col: str = "op"):
     """The operation with surrounding spaces removed, upper-cased."""
@@ -54,8 +60,9 @@ def resolve(base: DataFrame, changes: DataFrame, key: str, cols: list[str],
              .select(F.lit(None).cast("bigint").alias("__seq"), F.lit("INSERT").alias("__op"),
                      *cols, *[F.lit(None).alias(e) for e in extra], F.lit(True).alias("__seed")))
     history = steps.unionByName(seeds, allowMissingColumns=False)
-    w = Window.partitionBy(key).orderBy(F.col("__seq").asc_nulls_first())
-    with_prev = history.withColumn("new", after).withColumn("old", F.lag("new").over(w))
+    history = history.withColumn("new", after).withColumn(
+        "__ord", F.when(F.col("__seed"), F.lit(FIRST)).otherwise(F.col("__seq")))
+    with_prev = neighbours(history, key, "__ord", F.col("new"), prev_col="old")
     out = with_prev.where(~F.col("__seed")).select(
         F.col("__seq").alias(seq), "__op", F.col(key).alias("__key"), "old", "new", *extra)
     return out.withColumn(

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normalform.operators.checks import duplicates, enforce
+from normalform.operators.checks import ConstraintViolation
 from normalform.operators.merge import cascade_delete
 from normalform.plans import catalog
 from normalform.plans.model import RentalTables
@@ -37,14 +37,30 @@ def _versions(spark: SparkSession, out: str) -> list[int]:
         return []
 
 
+PRIMARY_KEYS = {"movies": ["movie_id"], "genres": ["genre_id"], "directors": ["director_id"],
+                "movie_genres": ["movie_id", "genre_id"], "movie_directors": ["movie_id", "director_id"]}
+
+
+def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, problem) for every repeated or NULL primary key, all tables in one job."""
+    found = None
+    for name, cols in PRIMARY_KEYS.items():
+        counted = tables[name].groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+        null_key = F.lit(False)
+        for c in cols:
+            null_key = null_key | F.col(c).isNull()
+        bad = counted.where(null_key | (F.col("__n") > 1)).select(
+            F.lit(name).alias("table_name"),
+            F.when(null_key, "null_key").otherwise("repeated_key").alias("problem"))
+        found = bad if found is None else found.unionByName(bad)
+    return found
+
+
 def check_keys(tables: dict[str, DataFrame]) -> None:
     """Raise if a primary key of the catalog tables repeats or is NULL."""
-    keys = {"movies": ["movie_id"], "genres": ["genre_id"], "directors": ["director_id"],
-            "movie_genres": ["movie_id", "genre_id"], "movie_directors": ["movie_id", "director_id"]}
-    for name, cols in keys.items():
-        t = tables[name]
-        enforce(duplicates(t, cols), f"{name}: repeated primary key")
-        enforce(t.where(" OR ".join(f"`{c}` IS NULL" for c in cols)), f"{name}: NULL primary key")
+    bad = key_violations(tables).limit(1).collect()
+    if bad:
+        raise ConstraintViolation(f"{bad[0]['table_name']}: {bad[0]['problem']}")
 
 
 def normalize_catalog(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
@@ -79,8 +95,11 @@ def normalize_catalog(spark: SparkSession, raw: DataFrame, out: str) -> DataFram
     written = write_together(spark, {**tables, "rejected_rows": rejected, "orphan_links": orphans},
                              f"{out}/v{(versions[-1] if versions else 0) + 1}")
     staged.unpersist()
-    counts = [(n, written[n].count()) for n in TABLES + ["rejected_rows", "orphan_links"]]
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    counted = None
+    for n in TABLES + ["rejected_rows", "orphan_links"]:
+        c = written[n].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+        counted = c if counted is None else counted.unionByName(c)
+    return counted
 
 
 def movie_catalog_3nf(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +152,7 @@ def retire_movies(tables: RentalTables, before_year: int = RETIRE_BEFORE_YEAR
     ids = movies.select("movie_id")
     genre_links = tables.movie_genres.join(ids, "movie_id", "left_semi")
     director_links = tables.movie_directors.join(ids, "movie_id", "left_semi")
-    rented = tables.rentals.where(F.col("movie_id").isNotNull()).select(
+    rented = tables.loaded_rentals.where(F.col("movie_id").isNotNull()).select(
         F.col("movie_id").cast("int").alias("movie_id"))
     deleted, blocked, rest = cascade_delete(
         targets, "movie_id", {"genre": genre_links, "director": director_links}, rented)

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from normalform.functions.text import int32_or_null
 from normalform.operators import changes as ch
 from normalform.operators.audit import image
+from normalform.operators.ordered import neighbours
 from normalform.plans.customers import CUSTOMER_COLUMNS, KEY
 
 LOG_COLUMNS = ["seq", "log_id", "customer_id", "operation_type", "old_data", "new_data"]
@@ -69,8 +70,7 @@ def versions(feed: DataFrame) -> DataFrame:
     order (an update or a delete), NULL for the current version.
     """
     valid, _ = valid_changes(feed)
-    w = Window.partitionBy(KEY).orderBy("seq")
-    nxt = valid.withColumn("valid_to", F.lead("changed_at").over(w))
+    nxt = neighbours(valid, KEY, "seq", F.col("changed_at"), prev_col=None, next_col="valid_to")
     return nxt.where(F.col("__op") != "DELETE").select(
         KEY, "seq", *[c for c in CUSTOMER_COLUMNS if c != KEY],
         F.col("changed_at").alias("valid_from"), "valid_to",

@@ -62,9 +62,15 @@ class RentalTables:
 
     @cached_property
     def rentals(self) -> DataFrame:
+        """The rentals table with surrogate ids."""
         return rentals.rental_load(self.rental_events, self.customers, self.movies)
 
+    @cached_property
+    def loaded_rentals(self) -> DataFrame:
+        """The rows of the rentals table, for jobs that do not need the ids."""
+        return rentals.loaded_rentals(self.rental_events, self.customers, self.movies)
+
     def report(self, match: str = "whole") -> DataFrame:
         links = self.movie_directors if match == "whole" else self.movie_directors_token
-        return rentals.rental_report(self.movies, links, self.directors, self.rentals,
+        return rentals.rental_report(self.movies, links, self.directors, self.loaded_rentals,
                                      self.customers, self.movie_genres, self.genres)

@@ -81,14 +81,19 @@ def _tag_missing(rows: DataFrame, customers: DataFrame, movies: DataFrame) -> Da
     return joined.select(*RENTAL_COLUMNS, missing.alias("missing"))
 
 
+def loaded_rentals(rentals: DataFrame, customers: DataFrame, movies: DataFrame) -> DataFrame:
+    """Distinct rentals whose references are present (or NULL), without ids."""
+    tagged = _tag_missing(distinct_rentals(rentals), customers, movies)
+    return tagged.where(F.col("missing").isNull()).drop("missing")
+
+
 def rental_load(rentals: DataFrame, customers: DataFrame, movies: DataFrame) -> DataFrame:
     """The ``rentals`` table: distinct rentals with both references present.
 
     NULL references pass.  ``rental_id`` numbers the rentals 1, 2, ... by
     recorded_at, customer_id, movie_id, rental_date, return_date (NULLs last).
     """
-    tagged = _tag_missing(distinct_rentals(rentals), customers, movies)
-    loaded = tagged.where(F.col("missing").isNull()).drop("missing")
+    loaded = loaded_rentals(rentals, customers, movies)
     with_ids = dense_ids(loaded, "rental_id",
                          ["recorded_at", "customer_id", "movie_id", "rental_date", "return_date"])
     return with_ids.select("rental_id", *RENTAL_COLUMNS)

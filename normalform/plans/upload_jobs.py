@@ -8,6 +8,8 @@ returns one status line per upload.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from normalform.sources import uploads as up
 from normalform.sources.tables import read_table
 
 
+# Tables written at the same time by one import.
+WRITE_THREADS = 8
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "upload_lines")
 
@@ -49,11 +55,15 @@ def import_uploads(spark: SparkSession, lines: DataFrame, out: str,
     ok = (status.where(F.col("status") == "ok").join(headers, "upload_id")
           .groupBy("upload_id", "table_name")
           .agg(F.array_sort(F.collect_list(F.struct("position", "column_name"))).alias("cols")))
-    for row in ok.collect():
+    def write(row) -> None:
         names = [c["column_name"] for c in row["cols"]]
         up.upload_rows(recs, row["upload_id"], names).write \
             .mode("overwrite" if replace_tables else "errorifexists") \
             .parquet(f"{table_root}/{row['table_name']}")
+
+    # One write job per table; independent jobs run side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        list(pool.map(write, ok.collect()))
     status.write.mode("errorifexists").parquet(f"{out}/status")
     recs.unpersist()
     return status
