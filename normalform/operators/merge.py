@@ -130,3 +130,24 @@ def cascade_delete(targets: DataFrame, key: str, children: dict[str, DataFrame],
     deleted = targets.select(key).join(refs.select(key), key, "left_anti")
     remaining = {name: child.join(deleted, key, "left_anti") for name, child in children.items()}
     return deleted, refs, remaining
+
+
+def append_rows(target: DataFrame, rows: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """The target with ``rows`` appended by column name.
+
+    Columns missing from ``rows`` become NULL and values are cast to the
+    target's types.  With ``key``, appending a row whose non-NULL key is
+    already in the target (or twice in ``rows``) raises
+    :class:`~normalform.operators.checks.ConstraintViolation`.
+    """
+    from normalform.operators.checks import ConstraintViolation
+
+    present = set(rows.columns)
+    shaped = rows.select(*[(F.col(f"`{f.name}`") if f.name in present else F.lit(None))
+                           .cast(f.dataType).alias(f.name) for f in target.schema.fields])
+    if key:
+        keyed = shaped.dropna(subset=key)
+        clash = keyed.join(target.select(*key), key, "left_semi").limit(1).count()
+        if clash or duplicates(keyed, key).limit(1).count():
+            raise ConstraintViolation(f"appended rows repeat the key {key}")
+    return target.unionByName(shaped)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from normalform.plans.customers import CUSTOMER_COLUMNS
@@ -159,3 +159,20 @@ def table_write_modes(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_dir(spark, "table_write_modes")
     database = "normalform_" + re.sub(r"[^0-9a-z]", "", uuid.uuid4().hex)[:12]
     return write_modes(spark, _lines(spark, folder), database, f"{out}/db")
+
+
+def lines_of_files(spark: SparkSession, paths: list[str], delimiter: str = ",") -> DataFrame:
+    """Delimited files on storage as upload lines: one upload per file, lines numbered from 1."""
+    from normalform.sources.uploads import read_text_lines
+
+    lines = read_text_lines(spark, paths)
+    ids = lines.select("__file").distinct()
+    numbered = ids.withColumn("upload_id", F.dense_rank().over(Window.orderBy("__file")).cast("bigint"))
+    return (lines.join(F.broadcast(numbered), "__file")
+            .select("upload_id", F.url_decode("__file").alias("path"), F.lit(delimiter).alias("delimiter"),
+                    "line_no", "line"))
+
+
+def import_csv_files(spark: SparkSession, paths: list[str], out: str, delimiter: str = ",") -> DataFrame:
+    """Import CSV files as all-text tables named after their paths; one status row per file."""
+    return import_uploads(spark, lines_of_files(spark, paths, delimiter), out)

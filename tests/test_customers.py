@@ -172,3 +172,15 @@ def test_gender_cleanup_logs_update(spark, name):
     assert entry.operation_type == "UPDATE" and json.loads(entry.new_data)["gender"] == fixed
     assert entry.customer_id == 5 and entry.log_id == 1
     assert table.where(F.col("customer_id") == "5").count() == 1
+
+
+def test_append_checks_key_and_fills_missing_columns(spark):
+    from normalform.operators.checks import ConstraintViolation
+    from normalform.operators.merge import append_rows
+
+    target = spark.createDataFrame([(1, "a", 5)], "id int, name string, age int")
+    rows = spark.createDataFrame([("2", "b")], "id string, name string")
+    out = append_rows(target, rows, key=["id"])
+    assert sorted(map(tuple, out.collect())) == [(1, "a", 5), (2, "b", None)]
+    with pytest.raises(ConstraintViolation):
+        append_rows(target, spark.createDataFrame([(1, "again")], "id int, name string"), key=["id"])

@@ -103,3 +103,16 @@ def test_records_on_odd_tables(spark, odd):
     got = {(r.upload_id, r.record_no): (r.line_no, None if r.fields is None else list(r.fields))
            for r in up.records(spark.read.parquet(path)).collect()}
     assert got == want
+
+
+def test_import_csv_files_from_storage(spark, tmp_dir):
+    # Made-up CSV files for the test.
+    with open(f"{tmp_dir}/2024 Sales-v1.final.csv", "w", newline="") as f:
+        f.write('id,note\n1,"a, b"\n2,\n3,""\n')
+    with open(f"{tmp_dir}/bad.csv", "w", newline="") as f:
+        f.write("a,A\n1,2\n")
+    status = {r.table_name: (r.status, r.error, r.rows) for r in upload_jobs.import_csv_files(
+        spark, [f"{tmp_dir}/2024 Sales-v1.final.csv", f"{tmp_dir}/bad.csv"], f"{tmp_dir}/out").collect()}
+    assert status == {"_2024_Sales_v1_final": ("ok", None, 3), "bad": ("failed", "duplicate_column", None)}
+    table = spark.read.parquet(f"{tmp_dir}/out/tables/_2024_Sales_v1_final")
+    assert sorted(table.collect()) == sorted([("1", "a, b"), ("2", None), ("3", "")])
