@@ -210,3 +210,28 @@ def column_profile(raw: DataFrame) -> DataFrame:
                     F.coalesce("na_values", F.lit(0)).cast("bigint").alias("na_values"),
                     F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
                     F.coalesce("max_length", F.lit(0)).cast("int").alias("max_length")))
+
+
+def director_name_links(raw: DataFrame, match: str = "whole") -> DataFrame:
+    """Distinct (movie_id, director_name) pairs of the director bridge, without ids.
+
+    Equal to joining :func:`director_links` with the dimension, but needs no
+    numbering: a name is in the dimension exactly when some cell yields it.
+    """
+    rows = _with_int_id(raw).select("__movie_id", "director")
+    names = director_names(raw).select(F.col("name").alias("__n")).distinct()
+    if match == "whole":
+        pairs = rows.where(F.col("director").isNotNull()).join(
+            names, F.col("director") == F.col("__n"), "left_semi").select("__movie_id", F.col("director").alias("n"))
+    elif match == "token":
+        pairs = director_names(rows, keep=["__movie_id"]).select("__movie_id", F.col("name").alias("n"))
+    else:
+        raise ValueError("match must be 'whole' or 'token'")
+    return pairs.select(F.col("__movie_id").alias("movie_id"), F.col("n").alias("director_name")).distinct()
+
+
+def genre_name_links(raw: DataFrame) -> DataFrame:
+    """Distinct (movie_id, name) pairs of the genre bridge, without ids."""
+    rows = _with_int_id(raw).select("__movie_id", "genre")
+    return genre_names(rows, keep=["__movie_id"]).select(
+        F.col("__movie_id").alias("movie_id"), "name").distinct()

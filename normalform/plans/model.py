@@ -71,6 +71,7 @@ class RentalTables:
         return rentals.loaded_rentals(self.rental_events, self.customers, self.movies)
 
     def report(self, match: str = "whole") -> DataFrame:
-        links = self.movie_directors if match == "whole" else self.movie_directors_token
-        return rentals.rental_report(self.movies, links, self.directors, self.loaded_rentals,
-                                     self.customers, self.movie_genres, self.genres)
+        """The rental report; dimension ids are not needed, so names are joined directly."""
+        return rentals.report_from_names(
+            self.movies, catalog.director_name_links(self.movie_file, match), self.loaded_rentals,
+            self.customers, catalog.genre_name_links(self.movie_file))

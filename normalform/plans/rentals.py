@@ -102,12 +102,24 @@ def rental_load(rentals: DataFrame, customers: DataFrame, movies: DataFrame) ->
 def rental_report(movies: DataFrame, movie_directors: DataFrame, directors: DataFrame,
                   rentals: DataFrame, customers: DataFrame, movie_genres: DataFrame,
                   genres: DataFrame) -> DataFrame:
+    """The report over the declared tables (bridges hold dimension ids)."""
+    director_names = movie_directors.join(
+        directors.select("director_id", F.col("name").alias("director_name")), "director_id"
+    ).select("movie_id", "director_name")
+    genre_names = movie_genres.join(genres, "genre_id").select("movie_id", "name")
+    return report_from_names(movies, director_names, rentals, customers, genre_names)
+
+
+def report_from_names(movies: DataFrame, director_names: DataFrame, rentals: DataFrame,
+                      customers: DataFrame, genre_names: DataFrame) -> DataFrame:
     """One line per (movie, director, customer name, age, rental and return date).
 
-    ``genre_names`` lists the genre names of every joined row of the group in
-    code-point order, repeats kept: two look-alike rentals of a movie with
-    genres A and B give ``'A, A, B, B'``.  Movies without a director, genre
-    or rental drop out, as do rentals without a customer.
+    ``director_names`` holds distinct (movie_id, director_name) and
+    ``genre_names`` distinct (movie_id, name).  ``genre_names`` of a line
+    lists the genre names of every joined row of the group in code-point
+    order, repeats kept: two look-alike rentals of a movie with genres A and B
+    give ``'A, A, B, B'``.  Movies without a director, genre or rental drop
+    out, as do rentals without a customer.
 
     Rather than multiplying every rental by the movie's genres and directors
     before grouping, rentals are first counted per group key (``r``), which
@@ -119,13 +131,10 @@ def rental_report(movies: DataFrame, movie_directors: DataFrame, directors: Data
                  .groupBy(F.col("movie_id").cast("int").alias("movie_id"),
                           "customer_name", "age", "rental_date", "return_date")
                  .agg(F.count(F.lit(1)).alias("r")))
-    movie_genre_list = (movie_genres.join(genres, "genre_id")
-                        .groupBy("movie_id")
+    movie_genre_list = (genre_names.groupBy("movie_id")
                         .agg(F.array_sort(F.collect_list("name")).alias("genre_list")))
     movie_director = (movies.select("movie_id", "title", "release_date")
-                      .join(movie_directors, "movie_id")
-                      .join(directors.select("director_id", F.col("name").alias("director_name")),
-                            "director_id"))
+                      .join(director_names, "movie_id"))
     joined = (per_group.join(movie_director, "movie_id").join(movie_genre_list, "movie_id"))
     return joined.select(
         F.col("title").alias("movie_title"), "release_date", "director_name",

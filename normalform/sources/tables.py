@@ -30,8 +30,15 @@ def write_together(spark: SparkSession, outputs: dict[str, DataFrame], folder: s
     marker exists (:func:`read_committed`), so a failed run leaves nothing
     that looks complete.  Returns the written tables read back.
     """
-    for name, df in outputs.items():
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item) -> None:
+        name, df = item
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+    # The tables are independent jobs; submitting them together lets them share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        list(pool.map(write, outputs.items()))
     spark.createDataFrame([(sorted(outputs),)], "tables array<string>") \
         .write.mode("errorifexists").json(f"{folder}/_committed")
     return read_committed(spark, folder, list(outputs))
