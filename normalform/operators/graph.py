@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from normalform.session import reliable_checkpoint
+
 
 def star_edges(members: DataFrame, group_col: str, node_col: str) -> DataFrame:
     """Edges (src, dst) linking every member of a group to the group's smallest member.
@@ -31,16 +33,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, component) for every node that has an edge; component is the smallest node id."""
     e = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
+    both = reliable_checkpoint(both)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
+    labels = reliable_checkpoint(labels)
     for _ in range(max_rounds):
         heard = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
         best = labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"))
         hop = best.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = (best.join(hop, "label", "left")
                   .select("node", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        jumped = jumped.checkpoint()
+        jumped = reliable_checkpoint(jumped)
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped

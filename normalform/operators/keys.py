@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from normalform.session import reliable_checkpoint
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
 
 
@@ -38,7 +40,7 @@ def dense_ids(df: DataFrame, id_col: str, order_by, start: int = 1,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [df[c].asc_nulls_last() if isinstance(c, str) else c for c in order_by]
     ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-    fixed = ranged.checkpoint(eager=True)
+    fixed = reliable_checkpoint(ranged)
     mid = F.monotonically_increasing_id()
     pid = F.shiftrightunsigned(mid, _LOCAL_BITS)
     tagged = (fixed

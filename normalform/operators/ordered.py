@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from normalform.session import reliable_checkpoint
+
 
 def neighbours(df: DataFrame, key: str, order: str, image: Column,
                prev_col: str | None = "prev", next_col: str | None = None,
@@ -27,10 +29,9 @@ def neighbours(df: DataFrame, key: str, order: str, image: Column,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(key).asc_nulls_last(), F.col(order).asc_nulls_last()]
-    fixed = (df.withColumn("__img", image)
-             .repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-             .checkpoint(eager=True)
-             .withColumn("__pid", F.spark_partition_id()))
+    fixed = reliable_checkpoint(df.withColumn("__img", image)
+                                .repartitionByRange(n, *sort).sortWithinPartitions(*sort)) \
+        .withColumn("__pid", F.spark_partition_id())
     w = Window.partitionBy("__pid", key).orderBy(order)
     local = (fixed.withColumn("__lprev", F.lag("__img").over(w))
              .withColumn("__lnext", F.lead("__img").over(w))

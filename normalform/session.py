@@ -57,3 +57,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Checkpoint ``df`` to the shared checkpoint folder (set up on first use) and return it.
+
+    The rows are written out and lineage is cut, so a lost executor does not
+    force recomputation, and nondeterministic steps (sampled range bounds,
+    row order) are fixed for every later reader.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
