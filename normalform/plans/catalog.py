@@ -14,14 +14,10 @@ into third normal form:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from normalform.functions.text import (
-    int32_or_null,
-    strict_date_or_null,
-    strip_spaces,
-)
+from normalform.functions.text import int32_or_null, strict_date_or_null
 from normalform.operators.normalize import bridge, explode_tokens, number_names
 
 CATALOG_COLUMNS = [

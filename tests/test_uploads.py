@@ -116,3 +116,18 @@ def test_import_csv_files_from_storage(spark, tmp_dir):
     assert status == {"_2024_Sales_v1_final": ("ok", None, 3), "bad": ("failed", "duplicate_column", None)}
     table = spark.read.parquet(f"{tmp_dir}/out/tables/_2024_Sales_v1_final")
     assert sorted(table.collect()) == sorted([("1", "a, b"), ("2", None), ("3", "")])
+
+
+def test_cells_and_positional_rows(spark):
+    lines = spark.createDataFrame(_rows(), SCHEMA)
+    recs = up.records(lines)
+    cells = {(r.upload_id, r.row_no, r.position): r.value
+             for r in up.cells(recs, up.import_status(lines, recs)).collect()}
+    assert cells[(1, 2, 2)] is None and cells[(1, 2, 3)] == ""
+    assert cells[(1, 3, 2)] == "two\r\nlines"
+    assert not any(u in (3, 4, 5, 6, 7, 8) for u, _, _ in cells)
+    three = up.positional_rows(recs, ["x", "y", "z"]).collect()
+    assert sorted((r.upload_id, r.row_no) for r in three) == [(1, 1), (1, 2), (1, 3), (5, 1)]
+    two = {(r.upload_id, r.row_no): (r.x, r.y) for r in up.positional_rows(recs, ["x", "y"]).collect()}
+    assert two == {(2, 1): ("1", "2"), (2, 2): ("3", "4"), (3, 1): ("5", "6"), (4, 1): ("1", "2"),
+                   (9, 1): ("ab,cd", "e")}
