@@ -51,12 +51,12 @@ def import_uploads(spark: SparkSession, lines: DataFrame, out: str,
                   .withColumn("rows", F.when(F.col("__taken"), None).otherwise(F.col("rows")))
                   .drop("__taken"))
     status = status.select("upload_id", "table_name", "status", "error", "columns", "rows").persist()
-    headers = up.header_columns(recs)
-    ok = (status.where(F.col("status") == "ok").join(headers, "upload_id")
-          .groupBy("upload_id", "table_name")
-          .agg(F.array_sort(F.collect_list(F.struct("position", "column_name"))).alias("cols")))
+    headers = up.upload_summary(recs).select("upload_id", "header")
+    ok = status.where(F.col("status") == "ok").join(headers, "upload_id").select(
+        "upload_id", "table_name", "header")
+
     def write(row) -> None:
-        names = [c["column_name"] for c in row["cols"]]
+        names = list(row["header"])
         up.upload_rows(recs, row["upload_id"], names).write \
             .mode("overwrite" if replace_tables else "errorifexists") \
             .parquet(f"{table_root}/{row['table_name']}")
@@ -173,6 +173,23 @@ def lines_of_files(spark: SparkSession, paths: list[str], delimiter: str = ",")
                     "line_no", "line"))
 
 
-def import_csv_files(spark: SparkSession, paths: list[str], out: str, delimiter: str = ",") -> DataFrame:
-    """Import CSV files as all-text tables named after their paths; one status row per file."""
-    return import_uploads(spark, lines_of_files(spark, paths, delimiter), out)
+def import_csv_files(spark: SparkSession, paths: list[str], out: str, delimiter: str = ",",
+                     replace: bool = False) -> DataFrame:
+    """Import CSV files as all-text tables under ``out/tables``; one status row per file.
+
+    Tables imported by earlier calls into the same ``out`` count as existing:
+    without ``replace`` a file with a taken name fails with ``table_exists``;
+    with ``replace`` it replaces the table.  A file that fails validation
+    writes nothing, so an existing table stays intact.
+    """
+    from normalform.sources.tables import committed_versions, write_together
+
+    runs = committed_versions(spark, f"{out}/imports")
+    existing = None
+    if runs and not replace:
+        prior = spark.read.parquet(*[f"{out}/imports/{r}/status" for r in runs])
+        existing = prior.where(F.col("status") == "ok").select("table_name")
+    run = (runs[-1] + 1) if runs else 1
+    status = import_uploads(spark, lines_of_files(spark, paths, delimiter), f"{out}/work/{run}",
+                            existing=existing, table_root=f"{out}/tables", replace_tables=replace)
+    return write_together(spark, {"status": status}, f"{out}/imports/{run}")["status"]

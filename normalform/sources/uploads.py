@@ -117,45 +117,58 @@ def bad_records(recs: DataFrame) -> DataFrame:
     return wrong.unionByName(opened)
 
 
+def upload_summary(recs: DataFrame) -> DataFrame:
+    """One row per upload from a single aggregation over its records.
+
+    Columns: upload_id, table_name, header (field names, '' for empty ones),
+    columns, own_error (the first error of the upload itself, NULL if none)
+    and rows (records after the header).
+    """
+    is_head = F.col("record_no") == 1
+    body = (F.col("record_no") > 1) & ~F.col("unterminated")
+    agg = recs.groupBy("upload_id").agg(
+        F.first("path").alias("path"),
+        F.first(F.when(is_head, F.col("fields")), ignorenulls=True).alias("fields"),
+        F.max(F.when(is_head, F.col("n_fields"))).alias("columns"),
+        F.max(F.when(is_head, F.col("unterminated").cast("int"))).alias("head_open"),
+        F.min(F.when(body, F.col("n_fields"))).alias("lo"),
+        F.max(F.when(body, F.col("n_fields"))).alias("hi"),
+        F.max(F.col("unterminated").cast("int")).alias("open"),
+        F.count(F.when(F.col("record_no") > 1, 1)).alias("rows"))
+    header = F.transform(F.coalesce("fields", F.array().cast("array<string>")),
+                         lambda x: F.coalesce(x, F.lit("")))
+    lowered = F.transform(header, lambda x: F.lower(x))
+    dup = F.size(F.array_distinct(lowered)) < F.size(lowered)
+    empty = F.exists(header, lambda x: x == "")
+    wrong = (F.col("lo") != F.col("columns")) | (F.col("hi") != F.col("columns"))
+    own_error = (F.when(dup, "duplicate_column")
+                 .when(empty, "empty_column")
+                 .when(F.col("open") == 1, "unterminated_quote")
+                 .when(F.coalesce(wrong, F.lit(False)), "field_count"))
+    return agg.select("upload_id", name_from_path("path").alias("table_name"), header.alias("header"),
+                      "columns", own_error.alias("own_error"), "rows")
+
+
 def import_status(lines: DataFrame, recs: DataFrame) -> DataFrame:
     """The outcome of importing every upload in ``upload_id`` order, without replacing tables.
 
     The first applicable error wins: ``table_exists`` (an earlier upload with
     the same name imported ok), ``duplicate_column`` (names equal ignoring
-    case), ``empty_column``, ``unterminated_quote``, ``field_count``.
+    case), ``empty_column``, ``unterminated_quote``, ``field_count``.  Only the
+    first valid upload of a name imports, so ``table_exists`` is the earliest
+    valid upload id per name: a window over the uploads of one name.
     """
-    names = table_names(lines)
-    cols = header_columns(recs)
-    header = cols.groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("columns"),
-        (F.count(F.lit(1)) > F.countDistinct(F.lower("column_name"))).alias("dup"),
-        F.max((F.col("column_name") == "").cast("int")).alias("empty"))
-    body = recs.where(F.col("record_no") > 1).join(header.select("upload_id", "columns"), "upload_id", "left")
-    problems = body.groupBy("upload_id").agg(
-        F.max(F.col("unterminated").cast("int")).alias("open"),
-        F.max((~F.col("unterminated") & (F.col("n_fields") != F.col("columns"))).cast("int")).alias("wrong"),
-        F.count(F.lit(1)).alias("rows"))
-    head_open = recs.where((F.col("record_no") == 1) & F.col("unterminated")).select(
-        "upload_id", F.lit(1).alias("head_open"))
-    s = (names.join(header, "upload_id", "left").join(problems, "upload_id", "left")
-         .join(head_open, "upload_id", "left"))
-    own_error = (F.when(F.coalesce("dup", F.lit(False)), "duplicate_column")
-                 .when(F.coalesce("empty", F.lit(0)) == 1, "empty_column")
-                 .when((F.coalesce("open", F.lit(0)) == 1) | (F.coalesce("head_open", F.lit(0)) == 1),
-                       "unterminated_quote")
-                 .when(F.coalesce("wrong", F.lit(0)) == 1, "field_count"))
-    s = s.withColumn("own_error", own_error)
-    first_ok = (s.where(F.col("own_error").isNull()).groupBy("table_name")
-                .agg(F.min("upload_id").alias("first_ok")))
-    s = s.join(first_ok, "table_name", "left")
-    error = F.when(F.col("upload_id") > F.col("first_ok"), "table_exists").otherwise(F.col("own_error"))
+    s = upload_summary(recs)
+    first_ok = F.min(F.when(F.col("own_error").isNull(), F.col("upload_id"))).over(
+        Window.partitionBy("table_name"))
+    error = F.when(F.col("upload_id") > first_ok, "table_exists").otherwise(F.col("own_error"))
     s = s.withColumn("error", error)
     ok = F.col("error").isNull()
     return s.select(
         "upload_id", "table_name",
         F.when(ok, "ok").otherwise("failed").alias("status"), "error",
         F.when(ok, F.col("columns")).cast("int").alias("columns"),
-        F.when(ok, F.coalesce(F.col("rows"), F.lit(0))).cast("bigint").alias("rows"))
+        F.when(ok, F.col("rows")).cast("bigint").alias("rows"))
 
 
 def cells(recs: DataFrame, status: DataFrame) -> DataFrame:

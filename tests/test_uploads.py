@@ -131,3 +131,73 @@ def test_cells_and_positional_rows(spark):
     two = {(r.upload_id, r.row_no): (r.x, r.y) for r in up.positional_rows(recs, ["x", "y"]).collect()}
     assert two == {(2, 1): ("1", "2"), (2, 2): ("3", "4"), (3, 1): ("5", "6"), (4, 1): ("1", "2"),
                    (9, 1): ("ab,cd", "e")}
+
+
+def test_import_again_replace_and_keep_on_failure(spark, tmp_dir):
+    # Made-up CSV files for the test.
+    good, bad = f"{tmp_dir}/src/people.csv", f"{tmp_dir}/src2/people.csv"
+    import os
+    os.makedirs(os.path.dirname(good))
+    os.makedirs(os.path.dirname(bad))
+    with open(good, "w") as f:
+        f.write("id,name\n1,a\n")
+    with open(bad, "w") as f:
+        f.write("id,name\n1,a,extra\n")
+    out = f"{tmp_dir}/out"
+    first = upload_jobs.import_csv_files(spark, [good], out).collect()
+    assert [(r.status, r.error) for r in first] == [("ok", None)]
+    again = upload_jobs.import_csv_files(spark, [good], out).collect()
+    assert [(r.status, r.error) for r in again] == [("failed", "table_exists")]
+    newer = f"{tmp_dir}/src3/people.csv"
+    os.makedirs(os.path.dirname(newer))
+    with open(newer, "w") as f:
+        f.write("id,name\n2,b\n3,c\n")
+    replaced = upload_jobs.import_csv_files(spark, [newer], out, replace=True).collect()
+    assert [(r.status, r.rows) for r in replaced] == [("ok", 2)]
+    broken = upload_jobs.import_csv_files(spark, [bad], out, replace=True).collect()
+    assert [(r.status, r.error) for r in broken] == [("failed", "field_count")]
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/tables/people").collect())) == [("2", "b"), ("3", "c")]
+
+
+def _expected_status(rows):
+    from tests.csv_reference import files, parse
+    import re
+
+    def name(path):
+        base = re.sub(r"^.*[/\\]", "", path)
+        stem = re.sub(r"\.[^.]*$", "", base)
+        safe = re.sub(r"[^A-Za-z0-9_]", "_", stem)
+        return re.sub(r"^([0-9])", r"_\1", safe)
+
+    out, imported = {}, set()
+    for u, (path, d, text, lns) in sorted(files(rows).items()):
+        recs = parse(text, d, lns)
+        head = [h or "" for h in (recs[0][1] or [])]
+        body = recs[1:]
+        t = name(path)
+        if t in imported:
+            err = "table_exists"
+        elif len({h.lower() for h in head}) < len(head):
+            err = "duplicate_column"
+        elif "" in head:
+            err = "empty_column"
+        elif any(f is None for _, f in recs):
+            err = "unterminated_quote"
+        elif any(len(f) != len(head) for _, f in body):
+            err = "field_count"
+        else:
+            err = None
+            imported.add(t)
+        out[u] = (t, "failed" if err else "ok", err, None if err else len(head), None if err else len(body))
+    return out
+
+
+def test_import_status_matches_reference_reading(spark, odd, medium):
+    for folder in (odd, medium):
+        path = f"{folder}/upload_lines.parquet"
+        rows = duckdb.sql(f"SELECT upload_id, path, delimiter, line_no, line FROM '{path}'").fetchall()
+        lines = spark.read.parquet(path)
+        recs = up.records(lines)
+        got = {r.upload_id: (r.table_name, r.status, r.error, r.columns, r.rows)
+               for r in up.import_status(lines, recs).collect()}
+        assert got == _expected_status(rows)
