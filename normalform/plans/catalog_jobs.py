@@ -9,8 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from normalform.plans import catalog, rentals
+from normalform.operators.checks import ConstraintViolation, duplicates
 from normalform.plans.model import RentalTables
-from normalform.sources.tables import read_table
+from normalform.session import scratch_dir
+from normalform.sources.tables import read_table, write_together
+
+
+def check_keys_of(df: DataFrame, keys: list[str], name: str) -> None:
+    """Raise if ``keys`` repeat or are NULL in ``df``."""
+    null_key = " OR ".join(f"`{k}` IS NULL" for k in keys)
+    if duplicates(df, keys).limit(1).count() or df.where(null_key).limit(1).count():
+        raise ConstraintViolation(f"{name}: primary key repeated or NULL")
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,8 +32,17 @@ def movie_file_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_entity(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed movies table, one row per movie id."""
-    return catalog.movie_entity(_catalog(spark, folder))
+    """The typed movies table, one row per movie id, written with its quarantine.
+
+    Rows failing validation are quarantined with their reasons; the key is
+    checked unique and not NULL before anything is written.
+    """
+    raw = _catalog(spark, folder)
+    movies = catalog.movie_entity(raw)
+    check_keys_of(movies, ["movie_id"], "movies")
+    out = write_together(spark, {"movies": movies, "quarantine": catalog.validation_failures(raw)},
+                         scratch_dir(spark, "movie_entity"))
+    return out["movies"]
 
 
 def director_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +95,12 @@ def movie_file_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def renter_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The customers table loaded from the renters."""
-    return rentals.renter_load(read_table(spark, folder, "renters"))
+    """The customers table loaded from the renters, written with the quarantined rows and reasons."""
+    renters = read_table(spark, folder, "renters")
+    out = write_together(spark, {"customers": rentals.renter_load(renters),
+                                 "quarantine": rentals.renter_violations(renters)},
+                         scratch_dir(spark, "renter_load"))
+    return out["customers"]
 
 
 def renter_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,8 +109,12 @@ def renter_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rental_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The rentals table with surrogate ids."""
-    return RentalTables.from_folder(spark, folder).rentals
+    """The rentals table with surrogate ids, written with the quarantined orphans."""
+    t = RentalTables.from_folder(spark, folder)
+    out = write_together(spark, {"rentals": t.rentals,
+                                 "quarantine": rentals.rental_orphans(t.rental_events, t.customers, t.movies)},
+                         scratch_dir(spark, "rental_load"))
+    return out["rentals"]
 
 
 def rental_orphans(spark: SparkSession, folder: str) -> DataFrame:
