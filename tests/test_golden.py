@@ -1,7 +1,7 @@
-"""The five-movie example of the original script, normalized and reported.
+"""A five-movie catalog with ten customers and fifteen rentals, normalized and reported.
 
-The rows below are the example's own data (movie catalog in comments, seed
-customers and rentals); ids are compared by name, not by number.
+The rows are a small worked example (names, dates and lists as given);
+dimension ids are compared by name, not by number.
 """
 
 from __future__ import annotations

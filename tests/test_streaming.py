@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 import duckdb
-import pytest
 
 from normalform.plans import feed as fd
 from normalform.plans.rentals import distinct_rentals
