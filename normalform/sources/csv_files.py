@@ -1,10 +1,12 @@
 """CSV import and export with one shared, lossless set of options.
 
 Spark's defaults trim values, escape quotes with a backslash and read both
-an unquoted empty field and ``""`` as NULL.  These options keep values as
-they are: NULL is an empty unquoted field, ``''`` is ``""``, quotes are
-doubled, line breaks may sit inside quoted fields and nothing is trimmed.
-A field equal to the NULL sentinel (U+0001) reads back as NULL.
+an unquoted empty field and ``""`` as NULL.  Export formats each line with
+built-in expressions instead: NULL is an empty unquoted field, ``''`` is
+``""``, quotes are doubled, values with the delimiter, a quote, a line break
+or surrounding spaces are quoted, and nothing is trimmed.  The read options
+keep values as they are; a field equal to the NULL sentinel (U+0001) reads
+back as NULL.
 """
 
 from __future__ import annotations
@@ -26,25 +28,35 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-WRITE_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "quote": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+def csv_field(c) -> "F.Column":
+    """One CSV field: empty for NULL, quoted (inner quotes doubled) for '' and for text
+    holding the delimiter, a quote, a line break, or a leading or trailing space."""
+    v = F.col(c).cast("string") if isinstance(c, str) else c.cast("string")
+    needs = (v == "") | v.rlike('[,"\r\n]') | v.startswith(" ") | v.endswith(" ")
+    quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(v.isNull(), F.lit("")).when(needs, quoted).otherwise(v)
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
-    """Write ``df`` as CSV with a header line per part file.
+def export_csv(df: DataFrame, path: str, single_file: bool = False, files: int | None = None) -> None:
+    """Write ``df`` as CSV files, each starting with the header line.
 
-    Part files are written in parallel; ``single_file=True`` funnels the
-    rows through one task to get one file, which only suits small outputs.
+    Lines are formatted with built-in expressions (see :func:`csv_field`;
+    dates as ``yyyy-mm-dd``) and spread over ``files`` buckets by a hash of
+    the row; every bucket is written as its own folder ``path/part=<n>``
+    whose file begins with the header.  ``single_file=True`` writes one bucket.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    spark = df.sparkSession
+    n = 1 if single_file else (files or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    header = ",".join(
+        c if not any(ch in c for ch in ',"\r\n') and c.strip(" ") == c and c
+        else '"' + c.replace('"', '""') + '"' for c in df.columns)
+    line = F.concat_ws(",", *[csv_field(F.col(f"`{c}`")) for c in df.columns])
+    body = df.select(F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(n)).alias("part"),
+                     F.lit(1).alias("__order"), line.alias("value"))
+    heads = spark.range(n).select(F.col("id").alias("part"), F.lit(0).alias("__order"),
+                                  F.lit(header).alias("value"))
+    lines = body.unionByName(heads).repartition(n, "part").sortWithinPartitions("part", "__order")
+    lines.select("part", "value").write.mode("errorifexists").partitionBy("part").text(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
@@ -61,7 +73,8 @@ def read_csv_declared(spark: SparkSession, path: str, columns: list[str],
     """
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (spark.read.options(**READ_OPTIONS).option("sep", delimiter)
-            .option("enforceSchema", "true").schema(schema).csv(path))
+            .option("enforceSchema", "true").schema(schema).csv(path)
+            .select(*[F.col(f"`{c}`") for c in columns]))
 
 
 def as_text(df: DataFrame) -> DataFrame:

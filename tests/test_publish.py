@@ -20,8 +20,11 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_dir):
     export_csv(df, f"{tmp_dir}/out")
     back = read_csv_declared(spark, f"{tmp_dir}/out", ["a", "b", "c"])
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
-    text = "".join(open(p, newline="").read() for p in glob.glob(f"{tmp_dir}/out/*.csv"))
-    assert '"a""b"' in text and ',"",' in text
+    files = glob.glob(f"{tmp_dir}/out/**/part-*", recursive=True)
+    texts = [open(p, newline="", encoding="utf-8").read() for p in files]
+    assert texts and all(t.startswith("a,b,c\n") for t in texts)
+    text = "".join(texts)
+    assert '"a""b"' in text and ',"",' in text and '" pad "' in text
 
 
 def test_view_can_be_defined_twice(spark, medium):
