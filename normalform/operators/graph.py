@@ -29,14 +29,14 @@ def star_edges(members: DataFrame, group_col: str, node_col: str) -> DataFrame:
     return m.join(hub, "__g").where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node that has an edge; component is the smallest node id."""
     e = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = reliable_checkpoint(both)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = reliable_checkpoint(labels)
-    for _ in range(max_rounds):
+    while True:
         heard = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
         best = labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"))
         hop = best.select(F.col("node").alias("label"), F.col("label").alias("hop"))
@@ -48,7 +48,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
