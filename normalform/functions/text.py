@@ -15,9 +15,9 @@ INT32_MIN = -2147483648
 INT32_MAX = 2147483647
 
 # Text that may become a 32-bit integer: an optional sign, then decimal digits.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A calendar date written as 4-digit year, 1-2 digit month, 1-2 digit day.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 DATE_FORMAT = "yyyy-M-d"
 
 

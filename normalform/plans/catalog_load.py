@@ -7,7 +7,6 @@ that are new, so loading the same delivery again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from normalform.operators.merge import cascade_delete
 from normalform.plans import catalog
 from normalform.plans.model import RentalTables
 from normalform.session import scratch_dir
-from normalform.sources.tables import read_committed, read_table, write_together
+from normalform.sources.tables import committed_versions, read_committed, read_table, write_together
 
 TABLES = ["movies", "genres", "directors", "movie_genres", "movie_directors"]
 
@@ -27,16 +26,6 @@ RETIRE_BEFORE_YEAR = 1930
 FIRST_DELIVERY_BEFORE = "2015-01-01"
 
 
-def _versions(spark: SparkSession, out: str) -> list[int]:
-    """Committed version numbers under ``out`` (folders ``v<N>`` with a commit marker)."""
-    try:
-        markers = spark.read.json(f"{out}/v*/_committed").select(
-            F.regexp_extract(F.input_file_name(), r"/v([0-9]+)/_committed/", 1).alias("v"))
-        return sorted({int(r.v) for r in markers.distinct().collect() if r.v})
-    except AnalysisException:
-        return []
-
-
 PRIMARY_KEYS = {"movies": ["movie_id"], "genres": ["genre_id"], "directors": ["director_id"],
                 "movie_genres": ["movie_id", "genre_id"], "movie_directors": ["movie_id", "director_id"]}
 
@@ -72,7 +61,7 @@ def normalize_catalog(spark: SparkSession, raw: DataFrame, out: str) -> DataFram
     the five written tables, ``rejected_rows`` and ``orphan_links``.
     """
     staged = raw.persist()
-    versions = _versions(spark, out)
+    versions = committed_versions(spark, out, "v")
     existing = None
     if versions:
         existing = read_committed(spark, f"{out}/v{versions[-1]}", ["genres", "directors"])

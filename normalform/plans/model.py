@@ -73,5 +73,6 @@ class RentalTables:
     def report(self, match: str = "whole") -> DataFrame:
         """The rental report; dimension ids are not needed, so names are joined directly."""
         return rentals.report_from_names(
-            self.movies, catalog.director_name_links(self.movie_file, match), self.loaded_rentals,
+            self.movies, catalog.director_name_links(self.movie_file, match),
+            rentals.distinct_rentals(self.rental_events),  # the report's joins drop orphans
             self.customers, catalog.genre_name_links(self.movie_file))

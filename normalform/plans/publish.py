@@ -9,7 +9,7 @@ from normalform.session import scratch_dir
 from normalform.plans.rentals import REPORT_COLUMNS
 from normalform.sources.csv_files import export_csv, read_csv_declared
 
-REPORT_VIEW = "customer_view_rentals"
+REPORT_VIEW = "rental_report_lines"
 
 
 def publish_view(spark: SparkSession, report: DataFrame, name: str = REPORT_VIEW) -> DataFrame:

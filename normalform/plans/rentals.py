@@ -128,14 +128,13 @@ def report_from_names(movies: DataFrame, director_names: DataFrame, rentals: Dat
     times, which is exactly the sorted multiset the full join would give.
     """
     per_group = (rentals.join(customers.select("customer_id", "customer_name", "age"), "customer_id")
-                 .groupBy(F.col("movie_id").cast("int").alias("movie_id"),
-                          "customer_name", "age", "rental_date", "return_date")
+                 .groupBy("movie_id", "customer_name", "age", "rental_date", "return_date")
                  .agg(F.count(F.lit(1)).alias("r")))
     movie_genre_list = (genre_names.groupBy("movie_id")
                         .agg(F.array_sort(F.collect_list("name")).alias("genre_list")))
-    movie_director = (movies.select("movie_id", "title", "release_date")
-                      .join(director_names, "movie_id"))
-    joined = (per_group.join(movie_director, "movie_id").join(movie_genre_list, "movie_id"))
+    described = (movies.select("movie_id", "title", "release_date").join(director_names, "movie_id")
+                 .join(movie_genre_list, "movie_id").withColumn("movie_id", F.col("movie_id").cast("bigint")))
+    joined = per_group.join(described, "movie_id")  # the rentals meet the movies once
     return joined.select(
         F.col("title").alias("movie_title"), "release_date", "director_name",
         "customer_name", "age",

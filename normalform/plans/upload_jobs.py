@@ -2,13 +2,13 @@
 
 The uploads arrive as a table of raw lines (see :mod:`normalform.sources.uploads`).
 Importing validates each file before anything is written, writes each
-successful upload as a Parquet table under ``<out>/tables/<table_name>`` and
+successful upload as a Parquet table under ``<out>/tables`` and
 returns one status line per upload.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,25 +19,18 @@ from normalform.sources import uploads as up
 from normalform.sources.tables import read_table
 
 
-# Tables written at the same time by one import.
-WRITE_THREADS = 8
-
-
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "upload_lines")
 
 
 def import_uploads(spark: SparkSession, lines: DataFrame, out: str,
-                   existing: DataFrame | None = None, table_root: str | None = None,
-                   replace_tables: bool = False) -> DataFrame:
+                   existing: DataFrame | None = None, table_root: str | None = None) -> DataFrame:
     """Import uploads under ``out/tables`` (or ``table_root``); returns the status per upload.
 
     ``existing`` (table_name) lists tables imported before; an upload whose
     name is among them fails with ``table_exists``.  Headers are validated
-    before anything is written, and a failed upload writes nothing.  Only
-    names and headers of successful uploads reach the driver, one short row
-    per upload.  ``replace_tables`` lets a replayed import rewrite its own
-    tables.
+    before anything is written, and a failed upload writes nothing.  A
+    repeated import replaces its own tables.
     """
     table_root = table_root or f"{out}/tables"
     recs = up.records(lines).persist()
@@ -52,21 +45,11 @@ def import_uploads(spark: SparkSession, lines: DataFrame, out: str,
                   .drop("__taken"))
     status = status.select("upload_id", "table_name", "status", "error", "columns", "rows").persist()
     headers = up.upload_summary(recs).select("upload_id", "header")
-    ok = status.where(F.col("status") == "ok").join(headers, "upload_id").select(
-        "upload_id", "table_name", "header")
-
-    def write(row) -> None:
-        names = list(row["header"])
-        up.upload_rows(recs, row["upload_id"], names).write \
-            .mode("overwrite" if replace_tables else "errorifexists") \
-            .parquet(f"{table_root}/{row['table_name']}")
-
-    # One write job per table; independent jobs run side by side on the cluster.
-    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-        list(pool.map(write, ok.collect()))
+    up.write_tables(recs, status.where(F.col("status") == "ok").join(headers, "upload_id"), table_root)
     status.write.mode("errorifexists").parquet(f"{out}/status")
+    status.unpersist()
     recs.unpersist()
-    return status
+    return spark.read.parquet(f"{out}/status")
 
 
 def upload_table_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +137,6 @@ def write_modes(spark: SparkSession, lines: DataFrame, database: str, location:
 def table_write_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Create, create-if-absent, replace and drop the upload tables."""
     import re
-    import uuid
 
     out = scratch_dir(spark, "table_write_modes")
     database = "normalform_" + re.sub(r"[^0-9a-z]", "", uuid.uuid4().hex)[:12]
@@ -182,14 +164,14 @@ def import_csv_files(spark: SparkSession, paths: list[str], out: str, delimiter:
     with ``replace`` it replaces the table.  A file that fails validation
     writes nothing, so an existing table stays intact.
     """
-    from normalform.sources.tables import committed_versions, write_together
+    from normalform.sources.tables import committed_versions, read_versions, write_together
 
     runs = committed_versions(spark, f"{out}/imports")
     existing = None
     if runs and not replace:
-        prior = spark.read.parquet(*[f"{out}/imports/{r}/status" for r in runs])
+        prior = read_versions(spark, f"{out}/imports", runs, "status")
         existing = prior.where(F.col("status") == "ok").select("table_name")
     run = (runs[-1] + 1) if runs else 1
-    status = import_uploads(spark, lines_of_files(spark, paths, delimiter), f"{out}/work/{run}",
-                            existing=existing, table_root=f"{out}/tables", replace_tables=replace)
+    status = import_uploads(spark, lines_of_files(spark, paths, delimiter), f"{out}/work/{run}-{uuid.uuid4().hex}",
+                            existing=existing, table_root=f"{out}/tables")
     return write_together(spark, {"status": status}, f"{out}/imports/{run}")["status"]

@@ -8,8 +8,6 @@ FROM (SELECT DISTINCT upload_id, path FROM upload_lines)
 """
 
 UPLOAD_TEXT_LINES_SQL = r"""
-SELECT upload_id, line_no,
-  regexp_replace(CASE WHEN line_no = 1 THEN regexp_replace(line, '^' || chr(65279), '') ELSE line END,
-                 '\r$', '') AS line
+SELECT upload_id, line_no, regexp_replace(line, '\r$', '') AS line
 FROM (SELECT DISTINCT upload_id, line_no, line FROM upload_lines)
 """

@@ -3,13 +3,11 @@
 Every job expects ANSI casts, UTC session time and adaptive execution.  Jobs
 that write intermediate tables or streaming checkpoints put them under the
 folder named by ``spark.checkpoint.dir``; on a cluster that folder must be
-shared storage.  Only a local session without the setting gets a private
-temporary folder.
+shared storage.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,21 +33,14 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or a directory set with
-    ``setCheckpointDir``).  A local session without either gets a fresh
-    temporary folder; any other session must name one.
+    It is the one that ``spark.checkpoint.dir`` (or ``setCheckpointDir``)
+    names, or else a folder in the session's warehouse, which every executor
+    reaches as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder for this job")
-        configured = tempfile.mkdtemp(prefix="normalform-")
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", f"{warehouse}/_checkpoints"))
     return sc.getCheckpointDir()
 
 

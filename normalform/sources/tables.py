@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from normalform.session import configure
 
+_MARKER = "attempt string"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
@@ -13,51 +20,54 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as Parquet at ``path``.
-
-    ``mode`` is ``errorifexists`` (create), ``ignore`` (create if absent),
-    ``overwrite`` (replace) or ``append``.
-    """
-    df.write.mode(mode).parquet(path)
-
-
 def write_together(spark: SparkSession, outputs: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write several tables under ``folder`` and mark them committed together.
 
-    Each table goes to ``folder/<name>``; only after all of them succeed is
-    ``folder/_committed`` written.  Readers trust a folder only when the
-    marker exists (:func:`read_committed`), so a failed run leaves nothing
-    that looks complete.  Returns the written tables read back.
+    Every attempt writes to its own folder, and a marker written last names the
+    attempt that counts.  A run that stopped halfway therefore leaves nothing
+    in the way, and repeating a committed write changes nothing.  Returns the
+    committed tables.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    if _attempt(spark, folder) is None:
+        attempt = uuid.uuid4().hex
 
-    def write(item) -> None:
-        name, df = item
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        def write(item) -> None:
+            name, df = item
+            df.write.mode("errorifexists").parquet(f"{folder}/{attempt}/{name}")
 
-    # The tables are independent jobs; submitting them together lets them share the cluster.
-    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
-        list(pool.map(write, outputs.items()))
-    spark.createDataFrame([(sorted(outputs),)], "tables array<string>") \
-        .write.mode("errorifexists").json(f"{folder}/_committed")
+        # The tables are independent jobs; submitting them together lets them share the cluster.
+        with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+            list(pool.map(write, outputs.items()))
+        spark.createDataFrame([(attempt,)], _MARKER).coalesce(1).write.json(f"{folder}/_committed/{attempt}")
     return read_committed(spark, folder, list(outputs))
 
 
+def _attempt(spark: SparkSession, folder: str) -> str | None:
+    """The attempt that a folder's marker names; None if nothing is committed."""
+    try:
+        return spark.read.schema(_MARKER).json(f"{folder}/_committed/*").agg({"attempt": "min"}).first()[0]
+    except AnalysisException:
+        return None
+
+
 def read_committed(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
     """Read tables written by :func:`write_together`; fails if not committed."""
-    spark.read.json(f"{folder}/_committed").head()
-    return {n: spark.read.parquet(f"{folder}/{n}") for n in names}
+    attempt = _attempt(spark, folder)
+    if attempt is None:
+        raise FileNotFoundError(f"no committed tables in {folder}")
+    return {n: spark.read.parquet(f"{folder}/{attempt}/{n}") for n in names}
+
 
+def read_versions(spark: SparkSession, parent: str, versions: list[int], name: str) -> DataFrame:
+    """The table ``name`` of several committed folders ``parent/<N>``, one after another."""
+    return spark.read.parquet(*(f"{parent}/{v}/{_attempt(spark, f'{parent}/{v}')}/{name}" for v in versions))
 
-def committed_versions(spark: SparkSession, parent: str) -> list[int]:
-    """Numbers N of the folders ``parent/<N>`` that carry a commit marker."""
-    from pyspark.errors import AnalysisException
-    from pyspark.sql import functions as F
 
+def committed_versions(spark: SparkSession, parent: str, prefix: str = "") -> list[int]:
+    """Numbers N of the folders ``parent/<prefix><N>`` that carry a commit marker."""
     try:
-        markers = spark.read.json(f"{parent}/*/_committed").select(
-            F.regexp_extract(F.input_file_name(), r"/([0-9]+)/_committed/", 1).alias("v"))
+        markers = spark.read.schema(_MARKER).json(f"{parent}/{prefix}*/_committed/*").select(
+            F.regexp_extract(F.input_file_name(), rf"/{prefix}([0-9]+)/_committed/", 1).alias("v"))
         return sorted({int(r.v) for r in markers.distinct().collect() if r.v})
     except AnalysisException:
         return []

@@ -27,6 +27,7 @@ from normalform.functions.text import name_from_path
 from normalform.operators.prefix import running_sum
 
 BOM = "\ufeff"  # byte order mark at the start of a file
+TABLE = "__table"  # the folder of each imported table is named __table=<name>
 
 
 def _escaped_delimiter(d: Column) -> Column:
@@ -35,7 +36,7 @@ def _escaped_delimiter(d: Column) -> Column:
 
 def _field_pattern(d: Column) -> Column:
     e = _escaped_delimiter(d)
-    return F.concat(F.lit("(?:^|"), e, F.lit(')((?:"(?:[^"]++|"")*+"|[^'), e, F.lit('"]++)*+)'))
+    return F.concat(e, F.lit('((?:"(?:[^"]++|"")*+"|[^'), e, F.lit('"]++)*+)'))
 
 
 def _value(field: Column) -> Column:
@@ -83,9 +84,9 @@ def records(lines: DataFrame) -> DataFrame:
             .withColumn("text", F.lit(None).cast("string")).withColumn("unterminated", F.lit(True)))
     recs = one_line.unionByName(multi).unionByName(tail)
 
-    text = F.regexp_replace("text", "\r$", "")
-    raw = F.when(text == "", F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all(text, _field_pattern(F.col("delimiter")), F.lit(1)))
+    # With a delimiter in front, every field follows one, and no match is empty.
+    text = F.concat("delimiter", F.regexp_replace("text", r"\r\z", ""))
+    raw = F.regexp_extract_all(text, _field_pattern(F.col("delimiter")), F.lit(1))
     fields = F.when(~F.col("unterminated"), F.transform(raw, _value))
     return recs.select(*keys, "line_no", fields.alias("fields"),
                        F.size(fields).alias("n_fields"), "unterminated") \
@@ -195,19 +196,43 @@ def positional_rows(recs: DataFrame, columns: list[str]) -> DataFrame:
                        *[F.col("fields")[i].alias(c) for i, c in enumerate(columns)])
 
 
-def upload_rows(recs: DataFrame, upload_id: int, names: list[str]) -> DataFrame:
-    """The data records of one upload as an all-text table with the header's names."""
-    body = recs.where((F.col("upload_id") == upload_id) & (F.col("record_no") > 1))
-    return body.select(*[F.col("fields")[i].alias(n) for i, n in enumerate(names)])
+def table_path(root: str, table_name: str) -> str:
+    """The folder of an imported table.  The prefix keeps an empty name inside ``root``."""
+    return f"{root}/{TABLE}={table_name or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def write_tables(recs: DataFrame, imported: DataFrame, root: str) -> None:
+    """Write the records of the uploads in ``imported`` as all-text tables under ``root``.
+
+    ``imported`` has ``upload_id, table_name, header, rows``.  Uploads with the
+    same header are written by one job, each to its own table folder, which is
+    replaced if it exists.  Only distinct headers, and the names of tables
+    without rows, reach the driver.
+    """
+    spark = recs.sparkSession
+    body = recs.where("record_no > 1").join(imported.select("upload_id", "table_name", "header"), "upload_id")
+
+    def write(header: list[str]) -> None:
+        rows = body.where(F.col("header") == F.array(*map(F.lit, header)))
+        (rows.select(*(F.col("fields")[i].alias(n) for i, n in enumerate(header)), F.col("table_name").alias(TABLE))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(TABLE).parquet(root))
+
+    for row in imported.where("rows > 0").select("header").distinct().collect():
+        write(list(row["header"]))
+    for row in imported.where("rows = 0").select("table_name", "header").collect():
+        spark.createDataFrame([], ", ".join(f"`{n.replace('`', '``')}` string" for n in row["header"])) \
+            .write.mode("overwrite").parquet(table_path(root, row["table_name"]))
 
 
 def write_text_files(lines: DataFrame, out: str) -> None:
     """Write one text file per upload (``out/upload_id=<id>``), lines in order.
 
     Files are gzip-compressed, so each is read back whole by one task in
-    line order.
+    line order.  Every file starts with a byte order mark: the reader drops
+    one there, so a mark that belongs to the text is kept.
     """
-    ln = distinct_lines(lines).select("upload_id", "line_no", "line")
+    first = F.when(F.col("line_no") == 1, F.concat(F.lit(BOM), "line")).otherwise(F.col("line"))
+    ln = distinct_lines(lines).select("upload_id", "line_no", first.alias("line"))
     (ln.repartition("upload_id").sortWithinPartitions("upload_id", "line_no")
      .select("upload_id", F.col("line").alias("value"))
      .write.mode("errorifexists").partitionBy("upload_id").option("compression", "gzip").text(out))
@@ -225,4 +250,4 @@ def read_text_lines(spark, path: str) -> DataFrame:
            .withColumn("__order", F.monotonically_increasing_id()))
     w = Window.partitionBy("__file").orderBy("__order")
     return raw.select("*", F.row_number().over(w).cast("bigint").alias("line_no"),
-                      F.regexp_replace("value", "\r$", "").alias("line")).drop("value", "__order")
+                      F.regexp_replace("value", r"\r\z", "").alias("line")).drop("value", "__order")

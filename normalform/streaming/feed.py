@@ -39,12 +39,14 @@ class FeedApplier:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        if batch_id in committed_versions(spark, f"{self.out}/state"):
+            return
         batch.write.mode("overwrite").parquet(f"{self.out}/changes/batch={batch_id}")
         store = spark.read.parquet(f"{self.out}/changes").where(F.col("batch") <= batch_id).drop("batch")
         valid, _ = ch.split_feed(store, KEY)
-        _, quarantined = ch.split_feed(batch, KEY)
-        touched = (spark.read.parquet(f"{self.out}/changes/batch={batch_id}")
-                   .select(KEY).where(F.col(KEY).isNotNull()).distinct())
+        stored = spark.read.parquet(f"{self.out}/changes/batch={batch_id}")
+        _, quarantined = ch.split_feed(stored, KEY)
+        touched = (stored.select(KEY).where(F.col(KEY).isNotNull()).distinct())
         mine = valid.join(touched, KEY, "left_semi")
         steps = ch.resolve(self.base, mine, KEY, CUSTOMER_COLUMNS)
         log = log_from_steps(steps)
@@ -72,7 +74,9 @@ def apply_feed(spark: SparkSession, base: DataFrame, feed_folder: str, out: str,
     run_to_end(query)
     latest = committed_versions(spark, f"{out}/state")
     if not latest:
-        return {"table": base.select(*CUSTOMER_COLUMNS), "log": None}
+        table = base.select(*CUSTOMER_COLUMNS)
+        changes, _ = ch.split_feed(spark.createDataFrame([], stream.schema), KEY)
+        return {"table": table, "log": log_from_steps(ch.resolve(table, changes, KEY, CUSTOMER_COLUMNS))}
     return read_committed(spark, f"{out}/state/{latest[-1]}", ["table", "log"])
 
 

@@ -9,12 +9,14 @@ tables to ``tables/<name>``; a replayed batch rewrites the same outputs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normalform.plans.upload_jobs import import_uploads
 from normalform.session import scratch_dir
-from normalform.sources.tables import committed_versions, write_together
+from normalform.sources.tables import committed_versions, read_versions, write_together
 from normalform.streaming.common import run_to_end, table_stream
 
 
@@ -23,14 +25,16 @@ def import_stream(spark: SparkSession, folder: str, out: str,
     """Run the incremental import until the available lines are consumed; return all statuses."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in committed_versions(spark, f"{out}/status") if v < batch_id]
+        versions = committed_versions(spark, f"{out}/status")
+        if batch_id in versions:
+            return
+        earlier = [v for v in versions if v < batch_id]
         taken = None
         if earlier:
-            prior = spark.read.parquet(*[f"{out}/status/{v}/status" for v in earlier])
+            prior = read_versions(spark, f"{out}/status", earlier, "status")
             taken = prior.where(F.col("status") == "ok").select("table_name")
-        work = f"{out}/work/{batch_id}"
-        status = import_uploads(spark, batch, work, existing=taken, table_root=f"{out}/tables",
-                                replace_tables=True)
+        work = f"{out}/work/{batch_id}-{uuid.uuid4().hex}"
+        status = import_uploads(spark, batch, work, existing=taken, table_root=f"{out}/tables")
         write_together(spark, {"status": status}, f"{out}/status/{batch_id}")
 
     stream = table_stream(spark, folder, "upload_lines", files_per_batch)
@@ -38,7 +42,7 @@ def import_stream(spark: SparkSession, folder: str, out: str,
              .trigger(availableNow=True).start())
     run_to_end(query)
     done = committed_versions(spark, f"{out}/status")
-    return spark.read.parquet(*[f"{out}/status/{v}/status" for v in done])
+    return read_versions(spark, f"{out}/status", done, "status")
 
 
 def upload_import_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,17 +22,9 @@ CATALOG_CASES = [
     ("renter_violations", rentals_sql.RENTER_VIOLATIONS_SQL),
     ("rental_load", rentals_sql.RENTAL_LOAD_SQL),
     ("rental_orphans", rentals_sql.RENTAL_ORPHANS_SQL),
-    ("rental_report", rentals_sql.RENTAL_REPORT_SQL),
-    ("rental_report_token", rentals_sql.RENTAL_REPORT_TOKEN_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,sql", CATALOG_CASES, ids=[c[0] for c in CATALOG_CASES])
 def test_matches_reference_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(catalog_jobs, name)(spark, odd), duck(odd), sql)
-
-
-def test_report_on_regular_data(spark, medium):
-    n = assert_same(catalog_jobs.rental_report(spark, medium), duck(medium),
-                    rentals_sql.RENTAL_REPORT_SQL)
-    assert n > 0

@@ -24,6 +24,9 @@ FILES = {
     7: ("bad count.csv", "|", ["a|b", "1|2|3", ""]),
     8: ("header only.csv", ",", ['"x,y",z']),
     9: ("export.v2", ",", ["k,v", 'a"b,c"d,e']),
+    10: ("first field empty.csv", ",", ["a,b,c", ",x,y", ",,", "x,,\r\r"]),
+    11: ("first name empty.csv", ",", [",b", ",2"]),
+    12: ("/in/.csv", ",", ["a,b", "7,8"]),
 }
 
 
@@ -48,6 +51,8 @@ def test_records_match_reference_reading(spark):
     assert got[(1, 3)] == (3, ["2", None, ""])
     assert got[(1, 4)] == (4, ["3", "two\r\nlines", "x"])
     assert got[(9, 2)] == (2, ["ab,cd", "e"])
+    assert got[(10, 2)] == (2, [None, "x", "y"]) and got[(10, 3)] == (3, [None, None, None])
+    assert got[(11, 1)] == (1, [None, "b"])
 
 
 def test_table_names(spark):
@@ -69,7 +74,11 @@ def test_import_status(spark, tmp_dir):
     assert status[6][1] == "unterminated_quote"
     assert status[7][1] == "field_count"
     assert status[8] == ("ok", None, 2, 0)
-    table = spark.read.parquet(f"{tmp_dir}/tables/_2024_Sales_v1_final")
+    assert status[11][1] == "empty_column"
+    nameless = spark.read.parquet(up.table_path(f"{tmp_dir}/tables", ""))
+    assert [tuple(r) for r in nameless.collect()] == [("7", "8")]
+    assert spark.read.parquet(up.table_path(f"{tmp_dir}/tables", "header_only")).columns == ["x,y", "z"]
+    table = spark.read.parquet(up.table_path(f"{tmp_dir}/tables", "_2024_Sales_v1_final"))
     assert table.columns == ["id", "name", "note"]
     assert sorted(table.collect()) == sorted([("1", "Smith, J", 'said "hi"'), ("2", None, ""),
                                               ("3", "two\r\nlines", "x")])
@@ -86,9 +95,7 @@ def test_text_lines_round_trip(spark, tmp_dir):
     lines = spark.createDataFrame(_rows(), SCHEMA)
     up.write_text_files(lines, f"{tmp_dir}/files")
     back = up.read_text_lines(spark, f"{tmp_dir}/files").select("upload_id", "line_no", "line")
-    # Spark's line reader drops a byte order mark at the very start of a file.
-    want = sorted((u, i, (l[:-1] if l.endswith("\r") else l).removeprefix("\ufeff" if i == 1 else ""))
-                  for u, _, _, i, l in _rows())
+    want = sorted((u, i, l.removesuffix("\r")) for u, _, _, i, l in _rows())
     got = sorted((int(r.upload_id), r.line_no, r.line) for r in back.collect())
     assert got == want
 
@@ -114,7 +121,7 @@ def test_import_csv_files_from_storage(spark, tmp_dir):
     status = {r.table_name: (r.status, r.error, r.rows) for r in upload_jobs.import_csv_files(
         spark, [f"{tmp_dir}/2024 Sales-v1.final.csv", f"{tmp_dir}/bad.csv"], f"{tmp_dir}/out").collect()}
     assert status == {"_2024_Sales_v1_final": ("ok", None, 3), "bad": ("failed", "duplicate_column", None)}
-    table = spark.read.parquet(f"{tmp_dir}/out/tables/_2024_Sales_v1_final")
+    table = spark.read.parquet(up.table_path(f"{tmp_dir}/out/tables", "_2024_Sales_v1_final"))
     assert sorted(table.collect()) == sorted([("1", "a, b"), ("2", None), ("3", "")])
 
 
@@ -125,12 +132,13 @@ def test_cells_and_positional_rows(spark):
              for r in up.cells(recs, up.import_status(lines, recs)).collect()}
     assert cells[(1, 2, 2)] is None and cells[(1, 2, 3)] == ""
     assert cells[(1, 3, 2)] == "two\r\nlines"
-    assert not any(u in (3, 4, 5, 6, 7, 8) for u, _, _ in cells)
+    assert not any(u in (3, 4, 5, 6, 7, 8, 11) for u, _, _ in cells)
     three = up.positional_rows(recs, ["x", "y", "z"]).collect()
-    assert sorted((r.upload_id, r.row_no) for r in three) == [(1, 1), (1, 2), (1, 3), (5, 1)]
+    assert sorted((r.upload_id, r.row_no) for r in three) == [
+        (1, 1), (1, 2), (1, 3), (5, 1), (10, 1), (10, 2), (10, 3)]
     two = {(r.upload_id, r.row_no): (r.x, r.y) for r in up.positional_rows(recs, ["x", "y"]).collect()}
     assert two == {(2, 1): ("1", "2"), (2, 2): ("3", "4"), (3, 1): ("5", "6"), (4, 1): ("1", "2"),
-                   (9, 1): ("ab,cd", "e")}
+                   (9, 1): ("ab,cd", "e"), (11, 1): (None, "2"), (12, 1): ("7", "8")}
 
 
 def test_import_again_replace_and_keep_on_failure(spark, tmp_dir):
@@ -156,7 +164,7 @@ def test_import_again_replace_and_keep_on_failure(spark, tmp_dir):
     assert [(r.status, r.rows) for r in replaced] == [("ok", 2)]
     broken = upload_jobs.import_csv_files(spark, [bad], out, replace=True).collect()
     assert [(r.status, r.error) for r in broken] == [("failed", "field_count")]
-    assert sorted(map(tuple, spark.read.parquet(f"{out}/tables/people").collect())) == [("2", "b"), ("3", "c")]
+    assert sorted(map(tuple, spark.read.parquet(up.table_path(f"{out}/tables", "people")).collect())) == [("2", "b"), ("3", "c")]
 
 
 def _expected_status(rows):
