@@ -19,6 +19,8 @@ _SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Rows with long texts go to Python a few at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16777216",
 }
 
 
