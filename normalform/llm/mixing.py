@@ -30,6 +30,7 @@ SHARE = 1.5
 MOST = 2.0
 BLOCK = 128
 SHARD = 8192  # slots
+CHUNK = 4096  # consecutive ids summed in one task
 SEED = 1
 _LARGEST_DRAW = 10 ** 9  # what the random generator can draw from
 _WORD = re.compile(r"[^ \t-\r]+")
@@ -151,11 +152,12 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
         "number int, name string, source_size bigint, target double")
     numbered = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     ordered = numbered.where("size > 0").withColumn("place", F.coalesce("doc_id", F.lit(-1)))
-    placed = running_sum(ordered, ["number"], "place", "size", "upto")
+    placed = running_sum(ordered, ["number"], "place", "size", "upto", chunk=CHUNK)
     begin = F.col("upto") - F.col("size")
     pieces = placed.select("doc_id", "number", "size", begin.alias("begin"), F.explode(F.sequence(
         F.floor(begin / BLOCK), F.floor((F.col("upto") - 1) / BLOCK))).alias("block"))
-    taken = pieces.join(_slots(slots, blocks, spark), ["number", "block"]).select(
+    # The size of the slots is not known beforehand, so neither side is broadcast.
+    taken = pieces.join(_slots(slots, blocks, spark).hint("merge"), ["number", "block"]).select(
         "doc_id", "shard", "slot",
         F.greatest(F.col("block") * BLOCK - F.col("begin"), F.lit(0)).alias("first"),
         F.least((F.col("block") + 1) * BLOCK - F.col("begin"), "size").alias("last"))
