@@ -14,47 +14,44 @@ from normalform.llm import (
     secrets,
     token_files,
 )
-
-
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+from normalform.sources.tables import read_table
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
-    return secrets.secrets_per_document(_table(spark, folder, "documents"))
+    return secrets.secrets_per_document(read_table(spark, folder, "documents"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A learned quality score for every document."""
-    return quality_classifier.document_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return quality_classifier.document_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as compressed token files, read back."""
-    return token_files.token_file_round_trip(_table(spark, folder, "documents"))
+    return token_files.token_file_round_trip(read_table(spark, folder, "documents"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document a mix with target weights takes."""
-    return mixing.words_taken(_table(spark, folder, "documents"))
+    return mixing.words_taken(read_table(spark, folder, "documents"))
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where every part of every document lies in the packed training sequences."""
-    return packing.packing_report(_table(spark, folder, "documents"))
+    return packing.packing_report(read_table(spark, folder, "documents"))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
-    return personal_data.personal_data_per_document(_table(spark, folder, "documents"))
+    return personal_data.personal_data_per_document(read_table(spark, folder, "documents"))
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and the verdict of the learned rules."""
-    return quality_rules.judge_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return quality_rules.judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document."""
-    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
