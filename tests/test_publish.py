@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from normalform.plans import catalog, catalog_load, publish
 from normalform.sources.csv_files import export_csv, read_csv_declared
+from normalform.sources.tables import read_committed
 
 TEXT = "a string, b string, c string"
 
@@ -39,8 +40,8 @@ def test_catalog_rerun_keeps_tables_and_ids(spark, odd, tmp_dir):
     two = {r.table_name: r.rows for r in catalog_load.normalize_catalog(spark, raw, tmp_dir).collect()}
     assert one == two
     for t in ["genres", "directors"]:
-        v1 = spark.read.parquet(f"{tmp_dir}/v1/{t}").collect()
-        v2 = spark.read.parquet(f"{tmp_dir}/v2/{t}").collect()
+        v1 = read_committed(spark, f"{tmp_dir}/v1", [t])[t].collect()
+        v2 = read_committed(spark, f"{tmp_dir}/v2", [t])[t].collect()
         assert sorted(map(tuple, v1)) == sorted(map(tuple, v2))
 
 
