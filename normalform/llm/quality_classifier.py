@@ -32,6 +32,7 @@ PASSES = 3
 RATE, SMOOTH, L1, L2 = 1.0, 1.0, 0.01, 0.01
 SCALE = 10.0
 THRESHOLD = 0.3
+_TOGETHER = 256  # texts whose features are worked out at once
 _OTHER = re.compile(r"[^\W\d_]+")
 
 
@@ -82,11 +83,13 @@ class Learner:
 
 def learn_weights(texts: pa.Array, labels: list[int]) -> np.ndarray:
     """Weights learned from these texts in this order, ``PASSES`` times."""
-    found, bounds = features(texts)
     rows = []
-    for start, end, label in zip(bounds[:-1], bounds[1:], labels, strict=True):
-        at, counts = np.unique(found[start:end], return_counts=True)
-        rows.append((np.append(at, SIZE), np.append(counts * (SCALE / max(end - start, 1)), 1.0), label))
+    for first in range(0, len(texts), _TOGETHER):
+        found, bounds = features(texts.slice(first, _TOGETHER))
+        for start, end, label in zip(bounds[:-1], bounds[1:], labels[first:first + _TOGETHER], strict=True):
+            at, counts = np.unique(found[start:end], return_counts=True)
+            values = np.append(counts * (SCALE / max(end - start, 1)), 1.0)
+            rows.append((np.append(at, SIZE).astype(np.int32), values.astype(np.float32), label))
     learner = Learner()
     for _ in range(PASSES):
         for row in rows:
