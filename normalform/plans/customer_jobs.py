@@ -11,9 +11,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from normalform.plans import audit_runs
 from normalform.plans import customers as cu
 from normalform.plans import feed as fd
 from normalform.session import scratch_dir
+from normalform.sources import uploads as up
 from normalform.sources.tables import read_table, write_together
 
 # The moment the point-in-time state is rebuilt for.
@@ -106,3 +108,47 @@ def customer_rebuild_from_log(spark: SparkSession, folder: str) -> DataFrame:
     log = fd.audit_log(customers, _feed(spark, folder))
     out = write_together(spark, {"audit_log": log}, scratch_dir(spark, "customer_audit_log"))
     return fd.replay_log(customers, out["audit_log"])
+
+
+def customer_csv_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer table after merging the uploaded customer files, file after file."""
+    out = scratch_dir(spark, "customer_csv_upsert")
+    records = up.records(read_table(spark, folder, "upload_lines"))
+    loaded = write_together(spark, {"rows": up.positional_rows(records, cu.CUSTOMER_COLUMNS)}, f"{out}/loaded")
+    table = cu.upsert_files(_customers(spark, folder), loaded["rows"])
+    return write_together(spark, {"customers": table}, f"{out}/merged")["customers"]
+
+
+def customer_audit_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """One audit log over four runs: upserts, gender clean-up, deletes of nameless customers, change feed."""
+    out = scratch_dir(spark, "customer_audit_runs")
+    updates, feed = _updates(spark, folder), _feed(spark, folder)
+    for change in (lambda table: cu.upsert_audited(table, updates), cu.clean_gender_audited,
+                   cu.delete_nameless_audited, lambda table: audit_runs.apply_feed_audited(table, feed)):
+        audit_runs.run_audited(spark, out, _customers(spark, folder), change)
+    return audit_runs.whole_log(spark, out)
+
+
+def customer_feed_versions_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The version of every customer that was valid at the start of 2025."""
+    return fd.versions_as_of(_customers(spark, folder), _feed(spark, folder), STATE_MOMENT)
+
+
+def customer_field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every single value that the change feed changed, with old and new value."""
+    return fd.field_changes(fd.audit_log(_customers(spark, folder), _feed(spark, folder)))
+
+
+def customer_log_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's audit log without the personal data of customers who no longer exist.
+
+    The erased log is complete in its own folder before it replaces the stored
+    one, so a stop in between loses no row.
+    """
+    customers, feed = _customers(spark, folder), _feed(spark, folder)
+    out = scratch_dir(spark, "customer_log_erasure")
+    fd.audit_log(customers, feed).write.parquet(f"{out}/audit_log")
+    fd.erased_log(spark.read.parquet(f"{out}/audit_log"),
+                  fd.applied_table(customers, feed)).write.parquet(f"{out}/erased")
+    spark.read.parquet(f"{out}/erased").write.mode("overwrite").parquet(f"{out}/audit_log")
+    return spark.read.parquet(f"{out}/audit_log")

@@ -40,6 +40,14 @@ def upsert(customers: DataFrame, updates: DataFrame) -> DataFrame:
                                 KEY, BATCH)
 
 
+def upsert_files(customers: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The table after merging customer files, loaded by position, in ``upload_id`` order.
+
+    A file that repeats a key is rejected whole.
+    """
+    return merge.upsert_batches(customers.select(*CUSTOMER_COLUMNS), loaded, KEY, "upload_id")
+
+
 def batch_rejects(updates: DataFrame) -> DataFrame:
     """Batches that repeat a key: (batch_id, customer_id, copies)."""
     return merge.rejected_batches(batches_by_position(updates), KEY, BATCH)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from normalform.functions.images import row_json
 from normalform.functions.text import int32_or_null
 from normalform.operators import changes as ch
 from normalform.operators.audit import image
@@ -107,3 +108,50 @@ def replay_log(snapshot: DataFrame, log: DataFrame) -> DataFrame:
     touched = keyed.select(F.col("__key").alias(KEY)).distinct()
     untouched = snapshot.select(*CUSTOMER_COLUMNS).join(touched, KEY, "left_anti")
     return untouched.unionByName(kept)
+
+
+def versions_as_of(customers: DataFrame, feed: DataFrame, moment: datetime) -> DataFrame:
+    """The version of every customer that was valid at ``moment``.
+
+    A row of the customer file is its key's first version, valid until the
+    key's first change.  Late changes can leave several versions of a key valid
+    at once; the one with the highest ``seq`` counts.
+    """
+    valid, _ = valid_changes(feed)
+    until = valid.groupBy(KEY).agg(F.min_by("changed_at", "seq").alias("valid_to"))
+    first = customers.select(*CUSTOMER_COLUMNS).join(until, KEY, "left").select(
+        "*", F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("timestamp_ntz").alias("valid_from"))
+    at = F.lit(moment).cast("timestamp_ntz")
+    holding = versions(feed).drop("is_current").unionByName(first).where(
+        (F.col("valid_from").isNull() | (F.col("valid_from") <= at))
+        & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+    values = ["seq", *[c for c in CUSTOMER_COLUMNS if c != KEY], "valid_from", "valid_to"]
+    latest = F.max_by(F.struct(*values), F.coalesce("seq", F.lit(ch.FIRST)))
+    return holding.groupBy(KEY).agg(latest.alias("v")).select(KEY, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def field_changes(log: DataFrame) -> DataFrame:
+    """Every single value that an update changed: (seq, customer_id, column_name, old_value, new_value)."""
+    images = log.where(F.col("operation_type") == "UPDATE").select(
+        "seq", "customer_id", F.from_json("old_data", _IMAGE_SCHEMA).alias("old"),
+        F.from_json("new_data", _IMAGE_SCHEMA).alias("new"))
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"),
+                                F.col(f"new.{c}").alias("new_value")) for c in CUSTOMER_COLUMNS if c != KEY])
+    return images.select("seq", "customer_id", F.inline(values)).where(
+        ~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def erased_log(log: DataFrame, customers: DataFrame) -> DataFrame:
+    """The log without the personal data of customers who are no longer in the table.
+
+    Every row stays; in the images of such a customer only ``customer_id``
+    keeps its value, so replaying the log still gives the same table.
+    """
+    image_key = F.from_json(F.coalesce("new_data", "old_data"), _IMAGE_SCHEMA)[KEY]
+    present = customers.select(F.col(KEY).alias("__key"), F.lit(True).alias("__present")).distinct()
+    blank = row_json(F.col("__key").alias(KEY),
+                     *[F.lit(None).cast("string").alias(c) for c in CUSTOMER_COLUMNS if c != KEY])
+    erased = {c: F.when(F.col("__present").isNull() & F.col(c).isNotNull(), blank).otherwise(F.col(c))
+              for c in ("old_data", "new_data")}
+    return (log.withColumn("__key", image_key).join(present, "__key", "left")
+            .withColumns(erased).select(*log.columns))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normalform.operators.graph import component_sizes, connected_components, star_edges
+from normalform.plans.rentals import distinct_rentals
 
 
 def match_keys(renters: DataFrame) -> DataFrame:
@@ -42,6 +43,32 @@ def identity_clusters(renters: DataFrame) -> DataFrame:
                         F.col("size").alias("cluster_size"))
 
 
+def merge_renters(renters: DataFrame, rentals: DataFrame) -> dict[str, DataFrame]:
+    """One master record per person, and the rentals moved to it.
+
+    Returns ``renters`` (per person the smallest id, the number of records and
+    rentals, and for each value the one of the smallest id that has it),
+    ``renter_ids`` (old and new id of every renter) and ``rentals`` (with the
+    person's id; rentals of unknown renters unchanged).
+    """
+    clusters = identity_clusters(renters).select("customer_id", "cluster_id")
+    ids = renters.select("customer_id").join(clusters, "customer_id", "left").select(
+        "customer_id", F.coalesce("cluster_id", "customer_id").alias("person_id"))
+    events = distinct_rentals(rentals)
+    # Rentals are counted per renter before the join, so a busy renter is one row there.
+    counts = (events.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).join(ids, "customer_id")
+              .groupBy("person_id").agg(F.sum("n").alias("rentals")))
+    values = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("customer_id"))).alias(c)
+              for c in ("customer_name", "gender", "age", "phone", "email")]
+    people = (renters.join(ids, "customer_id").groupBy("person_id")
+              .agg(F.count(F.lit(1)).alias("records"), *values).join(counts, "person_id", "left")
+              .withColumn("rentals", F.coalesce("rentals", F.lit(0).cast("bigint")))
+              .withColumnRenamed("person_id", "customer_id"))
+    moved = events.join(ids, "customer_id", "left").withColumn(
+        "customer_id", F.coalesce("person_id", "customer_id")).select(*events.columns)
+    return {"renters": people, "renter_ids": ids, "rentals": moved}
+
+
 def director_groups(links: DataFrame) -> DataFrame:
     """Directors connected through co-directed movies: (director_id, group_id, group_size)."""
     comps = component_sizes(connected_components(star_edges(links, "movie_id", "director_id")))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from normalform.plans import identity
 from normalform.plans.model import RentalTables
-from normalform.sources.tables import read_table
+from normalform.session import scratch_dir
+from normalform.sources.tables import read_table, write_together
 
 
 def renter_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +20,12 @@ def renter_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.identity_clusters(read_table(spark, folder, "renters"))
 
 
+def renter_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """One master record per person; the id map and the moved rentals are written with it."""
+    merged = identity.merge_renters(read_table(spark, folder, "renters"), read_table(spark, folder, "rentals"))
+    return write_together(spark, merged, scratch_dir(spark, "renter_merge"))["renters"]
+
+
 def co_director_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of directors connected through co-directed movies."""
     t = RentalTables.from_folder(spark, folder, renters=False, rentals=False)

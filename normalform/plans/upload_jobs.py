@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from normalform.plans.customers import CUSTOMER_COLUMNS
 from normalform.session import scratch_dir
 from normalform.sources import uploads as up
-from normalform.sources.tables import read_table
+from normalform.sources.tables import committed_versions, read_committed, read_table, read_versions, write_together
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +52,40 @@ def import_uploads(spark: SparkSession, lines: DataFrame, out: str,
     return spark.read.parquet(f"{out}/status")
 
 
+def import_named(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+    """Import uploads under their file names, a newer file replacing the table of its name.
+
+    The name is the last part of the path, unchanged.  The latest valid upload
+    of a name counts; a failed one leaves the table as it was.  Table folders
+    are named by a digest, so names may hold any character and differ in case
+    only.  Returns one row per table under ``out``, those of earlier imports
+    included: (table_name, upload_id, columns, rows).
+    """
+    recs = up.records(lines).persist()
+    names = lines.select("upload_id", F.regexp_extract("path", r"[^/\\]*\z", 0).alias("table_name")).distinct()
+    valid = (up.upload_summary(recs).where("own_error IS NULL").drop("table_name")
+             .join(names.where("table_name <> ''"), "upload_id"))
+    kept = ["upload_id", "header", "columns", "rows"]
+    latest = (valid.groupBy("table_name").agg(F.max_by(F.struct(*kept), "upload_id").alias("u"))
+              .select("table_name", *[f"u.{c}" for c in kept]).persist())
+    up.write_tables(recs, latest.withColumn("table_name", F.sha2("table_name", 256)), f"{out}/tables")
+    tables = latest.select("table_name", "upload_id", F.col("columns").cast("int"), "rows")
+    runs = committed_versions(spark, f"{out}/imports")
+    if runs:
+        before = read_committed(spark, f"{out}/imports/{runs[-1]}", ["tables"])["tables"]
+        tables = before.join(tables.select("table_name"), "table_name", "left_anti").unionByName(tables)
+    run = runs[-1] + 1 if runs else 1
+    written = write_together(spark, {"tables": tables}, f"{out}/imports/{run}")["tables"]
+    latest.unpersist()
+    recs.unpersist()
+    return written
+
+
+def upload_import_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Import every upload under its file name, newer files replacing older ones."""
+    return import_named(spark, _lines(spark, folder), scratch_dir(spark, "upload_import_replace"))
+
+
 def upload_table_names(spark: SparkSession, folder: str) -> DataFrame:
     """The table name each upload is imported under."""
     return up.table_names(_lines(spark, folder))
@@ -164,8 +198,6 @@ def import_csv_files(spark: SparkSession, paths: list[str], out: str, delimiter:
     with ``replace`` it replaces the table.  A file that fails validation
     writes nothing, so an existing table stays intact.
     """
-    from normalform.sources.tables import committed_versions, read_versions, write_together
-
     runs = committed_versions(spark, f"{out}/imports")
     existing = None
     if runs and not replace:

@@ -3,6 +3,8 @@ against a character-by-character reading, plus the import outcomes."""
 
 from __future__ import annotations
 
+import hashlib
+
 import duckdb
 
 from normalform.plans import upload_jobs
@@ -209,3 +211,20 @@ def test_import_status_matches_reference_reading(spark, odd, medium):
         got = {r.upload_id: (r.table_name, r.status, r.error, r.columns, r.rows)
                for r in up.import_status(lines, recs).collect()}
         assert got == _expected_status(rows)
+
+
+def test_named_import_replaces_by_name(spark, tmp_dir):
+    # Made-up uploads for the test: a replacement, a failed newer file, names apart in case only, no name.
+    files_in = [("/in/A b.csv", ["x,y", "1,2"]), ("C:\\up\\A b.csv", ["z", "3", "4"]), ("a b.csv", ["x", "5"]),
+                ("/other/a b.csv", ["x", "6,7"]), ("/in/", ["x", "8"]), ("é.csv", ["only"])]
+    rows = [(u, path, ",", i, line) for u, (path, lines) in enumerate(files_in, 1)
+            for i, line in enumerate(lines, 1)]
+    lines = spark.createDataFrame(rows, SCHEMA)
+    want = [("A b.csv", 2, 1, 2), ("a b.csv", 3, 1, 1), ("é.csv", 6, 1, 0)]
+    for _ in range(2):
+        assert sorted(map(tuple, upload_jobs.import_named(spark, lines, tmp_dir).collect())) == want
+    newer = spark.createDataFrame([(9, "a b.csv", ",", 1, "n"), (9, "a b.csv", ",", 2, "v")], SCHEMA)
+    got = sorted(map(tuple, upload_jobs.import_named(spark, newer, tmp_dir).collect()))
+    assert got == [want[0], ("a b.csv", 9, 1, 1), want[2]]
+    folder = up.table_path(f"{tmp_dir}/tables", hashlib.sha256(b"A b.csv").hexdigest())
+    assert sorted(r.z for r in spark.read.parquet(folder).collect()) == ["3", "4"]
