@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import re
+from collections import Counter
 
 import duckdb
 import pytest
@@ -14,6 +15,7 @@ from normalform.operators.similarity import similar_pairs
 from normalform.plans import analytics as an
 from normalform.plans import models
 from normalform.plans.model import RentalTables
+from normalform.session import reliable_checkpoint
 
 
 def test_distinct_renters_estimate(spark, medium):
@@ -93,9 +95,39 @@ def test_genre_model_micro_f1(spark, medium):
 
 @pytest.mark.parametrize("k", [3])
 def test_recommendations_are_unrented(spark, small, k):
-    rentals = spark.read.parquet(f"{small}/rentals.parquet")
-    recs = models.recommend_movies(rentals, k=k)
+    t = RentalTables.from_folder(spark, small, renters=False)
+    rentals = t.rental_events
+    recs = reliable_checkpoint(models.recommend_movies(rentals, t.movies, k=k))
+    assert recs.join(t.movies, "movie_id", "left_anti").count() == 0
     rented = rentals.select("customer_id", "movie_id").distinct()
     assert recs.join(rented, ["customer_id", "movie_id"]).count() == 0
-    per = recs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("top"))
-    assert per.where((F.col("n") != k) | (F.col("top") != k)).count() == 0
+    # Everyone gets k movies, or all that they have not rented where the catalog has fewer.
+    catalog = {r.movie_id for r in t.movies.select("movie_id").collect()}
+    known = {}
+    for r in rented.where("customer_id IS NOT NULL").collect():
+        known.setdefault(r.customer_id, set()).add(r.movie_id)
+    ranks = {}
+    for r in recs.collect():
+        ranks.setdefault(r.customer_id, []).append(r["rank"])
+    assert {c: sorted(r) for c, r in ranks.items()} == {
+        c: list(range(1, min(k, len(catalog - m)) + 1)) for c, m in known.items() if catalog - m}
+
+
+def test_a_renter_of_very_many_movies(spark):
+    heavy, light = 1 << 40, 2
+    rows = [(heavy, m) for m in range(1, 701)] + [(light, 1), (light, 2), (3, 9999), (None, 1), (light, None)]
+    rentals = spark.createDataFrame(rows, "customer_id bigint, movie_id bigint")
+    movies = spark.createDataFrame([(m,) for m in range(1, 706)], "movie_id int")
+    got = {(r.customer_id, r.rank): r.movie_id for r in models.recommend_movies(rentals, movies, k=3).collect()}
+    assert got == {(heavy, 1): 701, (heavy, 2): 702, (heavy, 3): 703, (light, 1): 3, (light, 2): 4, (light, 3): 5,
+                   (3, 1): 1, (3, 2): 2, (3, 3): 3}
+
+
+def test_shared_renters_in_blocks(spark, odd):
+    rentals = spark.read.parquet(f"{odd}/rentals.parquet")
+    rented = {}
+    for r in rentals.where("customer_id IS NOT NULL AND movie_id IS NOT NULL").collect():
+        rented.setdefault(r.customer_id, set()).add(r.movie_id)
+    want = Counter(pair for movies in rented.values() for pair in itertools.combinations(sorted(movies), 2))
+    got = {(r.a, r.b): r.shared for r in an.shared_renters(rentals, block=3).collect()}
+    assert want and got == want
