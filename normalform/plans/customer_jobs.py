@@ -151,4 +151,4 @@ def customer_log_erasure(spark: SparkSession, folder: str) -> DataFrame:
     fd.erased_log(spark.read.parquet(f"{out}/audit_log"),
                   fd.applied_table(customers, feed)).write.parquet(f"{out}/erased")
     spark.read.parquet(f"{out}/erased").write.mode("overwrite").parquet(f"{out}/audit_log")
-    return spark.read.parquet(f"{out}/audit_log")
+    return spark.read.parquet(f"{out}/audit_log").drop("log_id")

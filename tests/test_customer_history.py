@@ -82,7 +82,8 @@ def test_changed_values_and_erased_log(spark, odd):
     result = jobs.customer_log_erasure(spark, odd)
     got = [(r.seq, r.operation_type, _image(r.old_data), _image(r.new_data)) for r in result.collect()]
     assert sorted(got, key=repr) == sorted(((s, op, erased(a), erased(b)) for s, op, a, b in log), key=repr)
-    rebuilt = fd.replay_log(spark.read.parquet(f"{odd}/customer_file.parquet"), result)
+    rebuilt = fd.replay_log(spark.read.parquet(f"{odd}/customer_file.parquet"),
+                            result.withColumnRenamed("seq", "log_id"))
     assert sorted(map(tuple, rebuilt.collect()), key=repr) == table
 
 
