@@ -12,7 +12,9 @@ Documents with equal sets are merged first, so copies cost nothing later.  A
 table's members are not compared in pairs: each is compared with the table's
 first member, which then leaves the table.  Tables whose members have all come
 together are done; the others go on until a whole round links nothing new.
-Every link is confirmed on the full shingle sets.
+Documents of the tables still open then are compared wherever two share a
+shingle rare enough that similar sets must have one in common.  Every link is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from normalform.llm.words import mix, slices, split_words, word_hashes
@@ -149,6 +151,28 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= PERCENT * (F.col("total") - F.col("common"))).select("src", "dst")
 
 
+def rare_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
+    """``src, dst`` of different components that can be similar, from ``doc_id, component``.
+
+    Put all sets in one order, frequent shingles first.  Two sets share no more
+    shingles than the place of their rarest common one says, in either set.  So
+    text that many documents share pairs only those that it nearly fills.
+    """
+    sized = rest.join(sets, "doc_id").withColumn("n", F.size("shingles"))
+    each = sized.select("doc_id", "component", "n", F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    order = Window.partitionBy("doc_id").orderBy(F.desc("uses"), "shingle")
+    late = (each.join(shared, "shingle").withColumn("place", F.row_number().over(order))
+            .where(100 * F.col("place") >= PERCENT * F.col("n")).drop("uses"))
+    late = reliable_checkpoint(late)
+    small = late.where((100 + PERCENT) * F.col("place") >= 2 * PERCENT * F.col("n")).select(
+        "shingle", F.col("doc_id").alias("src"), F.col("component").alias("c"), F.col("n").alias("m"),
+        F.col("place").alias("at"))
+    enough = (100 + PERCENT) * F.least("at", "place") >= PERCENT * (F.col("m") + F.col("n"))
+    both = small.join(late, "shingle").where("component <> c and m <= n").where(enough)
+    return both.select(F.greatest("src", "doc_id").alias("src"), F.least("src", "doc_id").alias("dst")).distinct()
+
+
 def linked_groups(docs: DataFrame, firsts: DataFrame) -> DataFrame | None:
     """``node, component`` of the documents linked to another one with a different set; None without any."""
     members = reliable_checkpoint(table_members(firsts))
@@ -165,12 +189,21 @@ def linked_groups(docs: DataFrame, firsts: DataFrame) -> DataFrame | None:
                  .where("component <> at").select(F.col("doc_id").alias("src"), F.col("pivot").alias("dst")))
         found = reliable_checkpoint(confirmed(pairs, sets))
         if found.isEmpty():
-            return groups
+            break
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links)
         members = (open_tables.select("table_key", "doc_id")
                    .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                    .withColumn("component", F.coalesce("component", "doc_id")))
+    unsettled = (open_tables.groupBy("table_key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low < high").select("table_key"))
+    rest = reliable_checkpoint(open_tables.join(unsettled, "table_key").select("doc_id", "component").distinct())
+    if rest.isEmpty():
+        return groups
+    found = reliable_checkpoint(confirmed(rare_pairs(rest, sets), sets))
+    if found.isEmpty():
+        return groups
+    return connected_components(found if links is None else links.unionByName(found))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
