@@ -12,9 +12,11 @@ import os
 import duckdb
 
 from normalform.plans import feed as fd
-from normalform.plans.rentals import distinct_rentals
+from normalform.plans.model import RentalTables
+from normalform.plans.rentals import REPORT_COLUMNS, distinct_rentals, rental_orphans
 from normalform.plans.upload_jobs import import_uploads
 from normalform.streaming import feed as fs
+from normalform.streaming import rental_report as rr
 from normalform.streaming import rentals as rs
 from normalform.streaming import uploads as us
 
@@ -105,3 +107,28 @@ def test_upload_import_after_restart(spark, odd, tmp_dir):
     lines = spark.read.parquet(f"{odd}/upload_lines.parquet")
     want = import_uploads(spark, lines, f"{tmp_dir}/batch")
     _same(got, want)
+
+
+def test_rental_report_after_restart_and_replay(spark, odd, tmp_dir):
+    movie_file, renters, rentals = (spark.read.parquet(f"{odd}/{t}.parquet")
+                                    for t in ("movie_file", "renters", "rentals"))
+    got = _run_twice(spark, odd, tmp_dir, "rentals",
+                     lambda o: rr.update_report(spark, movie_file, renters, tmp_dir, o, files_per_batch=1))
+    tables = RentalTables(movie_file, renters, rentals)
+    _same(got["report"], tables.report("whole"))
+    _same(got["quarantine"], rental_orphans(rentals, tables.customers, tables.movies))
+
+    # A batch that repeats old rentals changes nothing, nor does its replay.
+    updater = rr.ReportUpdater(spark, movie_file, renters, f"{tmp_dir}/out")
+    for _ in range(2):
+        updater(rentals.limit(50), 4)
+    _same(updater.current("report", "report").select(*REPORT_COLUMNS), tables.report("whole"))
+
+
+def test_rental_report_without_rentals(spark, odd, tmp_dir):
+    movie_file, renters, rentals = (spark.read.parquet(f"{odd}/{t}.parquet")
+                                    for t in ("movie_file", "renters", "rentals"))
+    rentals.limit(0).write.parquet(f"{tmp_dir}/rentals")
+    out = rr.update_report(spark, movie_file, renters, tmp_dir, f"{tmp_dir}/out")
+    assert out["report"].columns == REPORT_COLUMNS
+    assert out["report"].isEmpty()
