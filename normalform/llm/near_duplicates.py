@@ -10,11 +10,10 @@ above 0.9999 at 0.85.
 
 Documents with equal sets are merged first, so copies cost nothing later.  A
 table's members are not compared in pairs: each is compared with the table's
-first member, which then leaves the table.  Tables whose members have all come
-together are done; the others go on until a whole round links nothing new.
-Documents of the tables still open then are compared wherever two share a
-shingle rare enough that similar sets must have one in common.  Every link is
-confirmed on the full shingle sets.
+first member, which brings most groups together.  Where the other members of a
+table are still apart, they are compared if they share a shingle rare enough
+that similar sets must have one in common.  Every link is confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -151,19 +150,19 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= PERCENT * (F.col("total") - F.col("common"))).select("src", "dst")
 
 
-def rare_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
-    """``src, dst`` of different components that can be similar, from ``doc_id, component``.
+def rare_pairs(rest: DataFrame) -> DataFrame:
+    """``src, dst`` of different components that can be similar, from ``doc_id, component, shingles``.
 
     Put all sets in one order, frequent shingles first.  Two sets share no more
     shingles than the place of their rarest common one says, in either set.  So
     text that many documents share pairs only those that it nearly fills.
     """
-    sized = rest.join(sets, "doc_id").withColumn("n", F.size("shingles"))
-    each = sized.select("doc_id", "component", "n", F.explode("shingles").alias("shingle"))
+    sized = rest.select("doc_id", "component", F.size("shingles").alias("n"))
+    each = rest.select("doc_id", F.explode("shingles").alias("shingle"))
     shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
     order = Window.partitionBy("doc_id").orderBy(F.desc("uses"), "shingle")
-    late = (each.join(shared, "shingle").withColumn("place", F.row_number().over(order))
-            .where(100 * F.col("place") >= PERCENT * F.col("n")).drop("uses"))
+    late = (each.join(shared, "shingle").withColumn("place", F.row_number().over(order)).drop("uses")
+            .join(sized, "doc_id").where(100 * F.col("place") >= PERCENT * F.col("n")))
     late = reliable_checkpoint(late)
     small = late.where((100 + PERCENT) * F.col("place") >= 2 * PERCENT * F.col("n")).select(
         "shingle", F.col("doc_id").alias("src"), F.col("component").alias("c"), F.col("n").alias("m"),
@@ -173,37 +172,25 @@ def rare_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select(F.greatest("src", "doc_id").alias("src"), F.least("src", "doc_id").alias("dst")).distinct()
 
 
-def linked_groups(docs: DataFrame, firsts: DataFrame) -> DataFrame | None:
-    """``node, component`` of the documents linked to another one with a different set; None without any."""
+def linked_groups(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``node, component`` of the documents linked to another one with a different set."""
     members = reliable_checkpoint(table_members(firsts))
     sets = reliable_checkpoint(_candidate_sets(docs, members))
-    links = groups = None
-    members = members.withColumn("component", F.col("doc_id"))
-    while True:
-        pivots = members.groupBy("table_key").agg(
-            F.min("doc_id").alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high"))
-        open_tables = reliable_checkpoint(
-            members.join(pivots.where("low < high").drop("low", "high"), "table_key").where("doc_id > pivot"))
-        own = members.select(F.col("doc_id").alias("pivot"), F.col("component").alias("at")).distinct()
-        pairs = (open_tables.select("pivot", "doc_id", "component").distinct().join(own, "pivot")
-                 .where("component <> at").select(F.col("doc_id").alias("src"), F.col("pivot").alias("dst")))
-        found = reliable_checkpoint(confirmed(pairs, sets))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links)
-        members = (open_tables.select("table_key", "doc_id")
-                   .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                   .withColumn("component", F.coalesce("component", "doc_id")))
-    unsettled = (open_tables.groupBy("table_key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("table_key"))
-    rest = reliable_checkpoint(open_tables.join(unsettled, "table_key").select("doc_id", "component").distinct())
-    if rest.isEmpty():
-        return groups
-    found = reliable_checkpoint(confirmed(rare_pairs(rest, sets), sets))
-    if found.isEmpty():
-        return groups
-    return connected_components(found if links is None else links.unionByName(found))
+    pivots = members.groupBy("table_key").agg(F.min("doc_id").alias("pivot"))
+    others = members.join(pivots, "table_key").where("doc_id > pivot")
+    pairs = others.select(F.col("doc_id").alias("src"), F.col("pivot").alias("dst")).distinct()
+    links = reliable_checkpoint(confirmed(pairs, sets))
+    groups = connected_components(links)
+
+    others = (others.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select("table_key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    others = reliable_checkpoint(others)
+    apart = (others.groupBy("table_key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("table_key"))
+    rest = others.join(apart, "table_key").select("doc_id", "component").distinct()
+    rest = reliable_checkpoint(rest.join(sets, "doc_id"))
+    more = reliable_checkpoint(confirmed(rare_pairs(rest), rest.select("doc_id", "shingles")))
+    return groups if more.isEmpty() else connected_components(links.unionByName(more))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -219,9 +206,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = with_set.groupBy("set_id").agg(F.min(F.struct("doc_id", "left", "right")).alias("first"))
     firsts = reliable_checkpoint(classes.select("set_id", "first.*"))
     groups = linked_groups(docs, firsts)
-    found = firsts.select("set_id", "doc_id")
-    found = (found.withColumn("component_id", F.col("doc_id")) if groups is None else
-             found.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    found = (firsts.select("set_id", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .withColumn("component_id", F.coalesce("component", "doc_id")))
     return (sketched.select("doc_id", "n_shingles", "set_id")
             .join(found.select("set_id", "component_id"), "set_id", "left")
