@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from normalform.plans.customers import CUSTOMER_COLUMNS
-from normalform.session import scratch_dir
+from normalform.session import reliable_checkpoint, scratch_dir
 from normalform.sources import uploads as up
 from normalform.sources.tables import committed_versions, read_committed, read_table, read_versions, write_together
 
@@ -128,53 +128,60 @@ def upload_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return back.select(F.col("upload_id").cast("bigint"), "line_no", "line")
 
 
-def write_modes(spark: SparkSession, lines: DataFrame, database: str, location: str) -> DataFrame:
-    """Apply every DDL mode to the uploads that parse cleanly, in upload order.
+def mode_steps(summary: DataFrame) -> DataFrame:
+    """What each write mode does with every valid upload, in upload order.
 
-    For each mode (``create``, ``create_if_absent``, ``replace``) the valid
-    uploads are written one after another into tables named after their
-    paths, each mode in its own name space; then every table is dropped.
-    Returns one row per upload and mode, and per table for the drop:
-    (upload_id, table_name, mode, outcome, rows after the step).
+    ``create`` and ``create_if_absent`` keep the first table of a name, and
+    ``replace`` the last.  Columns: upload_id, table_name, header, mode,
+    outcome, rows (of the table after the step) and stays (the table holds this
+    upload in the end).
     """
-    from normalform.sources.catalog_tables import TableExists, TableStore, all_text_schema
+    of_name = Window.partitionBy("table_name")
+    first = F.col("upload_id") == F.min("upload_id").over(of_name)
+    steps = summary.where("own_error IS NULL").select(
+        "upload_id", "table_name", "header", F.col("rows").alias("own_rows"), first.alias("first"),
+        (F.col("upload_id") == F.max("upload_id").over(of_name)).alias("last"),
+        F.min_by("rows", "upload_id").over(of_name).alias("first_rows"))
+
+    def step(mode: str, otherwise: str, rows: str, stays: str) -> Column:
+        return F.struct(F.lit(mode).alias("mode"), F.when(F.col("first"), "created").otherwise(otherwise).alias("outcome"),
+                        F.col(rows).alias("rows"), F.col(stays).alias("stays"))
+
+    return steps.select("upload_id", "table_name", "header", F.inline(F.array(
+        step("create", "table_exists", "first_rows", "first"),
+        step("create_if_absent", "skipped", "first_rows", "first"),
+        step("replace", "replaced", "own_rows", "last"))))
+
+
+def write_mode_tables(recs: DataFrame, steps: DataFrame, root: str) -> None:
+    """Write the tables that ``steps`` leave, named ``<mode>__<table_name>``, under ``root``."""
+    up.write_tables(recs, steps.where("stays").withColumn("table_name", F.concat("mode", F.lit("__"), "table_name")), root)
+
 
+def write_modes(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Apply every write mode to the uploads that parse cleanly, in upload order, then drop the tables.
+
+    Each mode (``create``, ``create_if_absent``, ``replace``) has its own name
+    space in a new folder, which is removed at the end.  Returns one row per
+    upload and mode, and per table for the drop:
+    (upload_id, table_name, mode, outcome, rows after the step).
+    """
+    root = scratch_dir(spark, "table_write_modes")
     recs = up.records(lines).persist()
-    status = up.import_status(lines, recs)
-    own_ok = status.where(F.col("error").isNull() | (F.col("error") == "table_exists"))
-    headers = up.header_columns(recs)
-    valid = (own_ok.join(headers, "upload_id")
-             .groupBy("upload_id", "table_name")
-             .agg(F.array_sort(F.collect_list(F.struct("position", "column_name"))).alias("cols"))
-             .orderBy("upload_id").collect())
-    store = TableStore(spark, database, location)
-    log = []
-    for mode in ["create", "create_if_absent", "replace"]:
-        for row in valid:
-            names = [c["column_name"] for c in row["cols"]]
-            table = f"{mode}__{row['table_name']}"
-            data = up.upload_rows(recs, row["upload_id"], names)
-            schema = all_text_schema(names)
-            try:
-                outcome = getattr(store, mode)(table, data, schema)
-            except TableExists:
-                outcome = "table_exists"
-            log.append((row["upload_id"], row["table_name"], mode, outcome, store.rows(table)))
-    for mode in ["create", "create_if_absent", "replace"]:
-        for name in sorted({r["table_name"] for r in valid}):
-            log.append((None, name, f"drop_{mode}", store.drop(f"{mode}__{name}"), None))
+    steps = reliable_checkpoint(mode_steps(up.upload_summary(recs)))
+    write_mode_tables(recs, steps, root)
     recs.unpersist()
-    return spark.createDataFrame(
-        log, "upload_id bigint, table_name string, mode string, outcome string, rows bigint")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    dropped = steps.where("stays").select(
+        F.lit(None).cast("bigint").alias("upload_id"), "table_name", F.concat(F.lit("drop_"), "mode").alias("mode"),
+        F.lit("dropped").alias("outcome"), F.lit(None).cast("bigint").alias("rows"))
+    return steps.select(dropped.columns).unionByName(dropped)
 
 
 def table_write_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Create, create-if-absent, replace and drop the upload tables."""
-    import re
-
-    out = scratch_dir(spark, "table_write_modes")
-    database = "normalform_" + re.sub(r"[^0-9a-z]", "", uuid.uuid4().hex)[:12]
-    return write_modes(spark, _lines(spark, folder), database, f"{out}/db")
+    return write_modes(spark, _lines(spark, folder))
 
 
 def lines_of_files(spark: SparkSession, paths: list[str], delimiter: str = ",") -> DataFrame:

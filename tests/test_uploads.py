@@ -228,3 +228,28 @@ def test_named_import_replaces_by_name(spark, tmp_dir):
     assert got == [want[0], ("a b.csv", 9, 1, 1), want[2]]
     folder = up.table_path(f"{tmp_dir}/tables", hashlib.sha256(b"A b.csv").hexdigest())
     assert sorted(r.z for r in spark.read.parquet(folder).collect()) == ["3", "4"]
+
+
+def test_write_modes(spark, tmp_dir):
+    # Made-up uploads: three of one name, the last with another header, one without rows and a broken one.
+    texts = {1: ("a.csv", ["x,y", "1,2", "3,4"]), 2: ("a.csv", ["x,y", "5,6"]), 3: ("a.csv", ["z", "7", "8", "9"]),
+             4: ("b.csv", ["x,y"]), 5: ("b.csv", ["x,x", "1,2"])}
+    lines = spark.createDataFrame([(u, path, ",", i, line) for u, (path, text) in texts.items()
+                                   for i, line in enumerate(text, start=1)], SCHEMA)
+    name = {r.path: r.table_name for r in up.table_names(lines).collect()}
+    a, b = name["a.csv"], name["b.csv"]
+    want = {(None, n, f"drop_{mode}", "dropped", None) for n in (a, b) for mode in ("create", "create_if_absent", "replace")}
+    for mode, again in (("create", "table_exists"), ("create_if_absent", "skipped")):
+        want |= {(1, a, mode, "created", 2), (2, a, mode, again, 2), (3, a, mode, again, 2), (4, b, mode, "created", 0)}
+    want |= {(1, a, "replace", "created", 2), (2, a, "replace", "replaced", 1), (3, a, "replace", "replaced", 3),
+             (4, b, "replace", "created", 0)}
+    got = [tuple(r) for r in upload_jobs.write_modes(spark, lines).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+    recs = up.records(lines)
+    upload_jobs.write_mode_tables(recs, upload_jobs.mode_steps(up.upload_summary(recs)), tmp_dir)
+    for mode, rows in (("create", [("1", "2"), ("3", "4")]), ("create_if_absent", [("1", "2"), ("3", "4")]),
+                       ("replace", [("7",), ("8",), ("9",)])):
+        table = spark.read.parquet(up.table_path(tmp_dir, f"{mode}__{a}"))
+        assert sorted(map(tuple, table.collect())) == rows
+        assert spark.read.parquet(up.table_path(tmp_dir, f"{mode}__{b}")).columns == ["x", "y"]
