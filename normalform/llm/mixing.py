@@ -8,7 +8,8 @@ a random mix and the totals still meet the targets.  The slots of a source run
 through a pseudorandom permutation of its blocks, again and again if it is
 owed more slots than it has blocks.  Any shard's draw can be worked out on its
 own by halving the range of shards down to it, so no table of slots passes
-through the driver.
+through the driver.  Every row is a document of its own, whether its id is
+missing, repeated or unique.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normalform.llm.words import count_words, mix, slices
+from normalform.operators.keys import dense_ids, numbered_rows
 from normalform.operators.prefix import running_sum
 from normalform.session import reliable_checkpoint
 
@@ -30,7 +32,7 @@ SHARE = 1.5
 MOST = 2.0
 BLOCK = 128
 SHARD = 8192  # slots
-CHUNK = 4096  # consecutive ids summed in one task
+CHUNK = 4096  # consecutive documents summed in one task
 SEED = 1
 _LARGEST_DRAW = 10 ** 9  # what the random generator can draw from
 _WORD = re.compile(r"[^ \t-\r]+")
@@ -92,14 +94,17 @@ def permuted(index: np.ndarray, size: int, seed: int) -> np.ndarray:
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, size`` per row; ``size`` is the number of words, 0 for a null text."""
+    """``__row, doc_id, source, digest, size`` per row; ``size`` is the number of words, 0 for a null text."""
+    kept = ["__row", "doc_id", "source", "digest"]
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "source": batch.column("source"),
+            yield pa.record_batch({**{c: batch.column(c) for c in kept},
                                    "size": pa.array(count_words(batch.column("text")), pa.int64())})
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), "text").mapInArrow(
-        apply, "doc_id bigint, source string, size bigint")
+    return docs.select("__row", F.col("doc_id").cast("bigint"), F.col("source").cast("string"),
+                       F.xxhash64("text").alias("digest"), "text").mapInArrow(
+        apply, "__row bigint, doc_id bigint, source string, digest bigint, size bigint")
 
 
 def _slots(owed: list[int], blocks: list[int], spark) -> DataFrame:
@@ -134,9 +139,10 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
              ) -> tuple[DataFrame, DataFrame]:
     """The documents with their sizes and targets, and the pieces of them that the mix takes.
 
+    ``docs`` has a number of its own for each row in ``__row``.
     Sources are ordered by code point, null last, and get ``weights`` in turn.
-    The first result has ``doc_id, source, size, source_size, target`` for each
-    row; the second ``doc_id, shard, slot, first, last``: words ``first`` up to
+    The first result has ``__row, doc_id, source, size, source_size, target`` for
+    each row; the second ``__row, shard, slot, first, last``: words ``first`` up to
     but not including ``last`` of a document fill part of a slot.  Documents
     without words have no piece.  One row for each source is held on the driver.
     """
@@ -151,24 +157,27 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
         [(k, r["source"], r["size"], o) for k, (r, o) in enumerate(zip(sources, owed, strict=True))],
         "number int, name string, source_size bigint, target double")
     numbered = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    ordered = numbered.where("size > 0").withColumn("place", F.coalesce("doc_id", F.lit(-1)))
+    # Rows of one id, or without one, follow each other by their texts.
+    ordered = dense_ids(numbered.where("size > 0").select("__row", "number", "size", "doc_id", "digest"), "place",
+                        [F.asc_nulls_first("doc_id"), "digest", "__row"])
     placed = running_sum(ordered, ["number"], "place", "size", "upto", chunk=CHUNK)
     begin = F.col("upto") - F.col("size")
-    pieces = placed.select("doc_id", "number", "size", begin.alias("begin"), F.explode(F.sequence(
+    pieces = placed.select("__row", "number", "size", begin.alias("begin"), F.explode(F.sequence(
         F.floor(begin / BLOCK), F.floor((F.col("upto") - 1) / BLOCK))).alias("block"))
     # The size of the slots is not known beforehand, so neither side is broadcast.
     taken = pieces.join(_slots(slots, blocks, spark).hint("merge"), ["number", "block"]).select(
-        "doc_id", "shard", "slot",
+        "__row", "shard", "slot",
         F.greatest(F.col("block") * BLOCK - F.col("begin"), F.lit(0)).alias("first"),
         F.least((F.col("block") + 1) * BLOCK - F.col("begin"), "size").alias("last"))
-    return numbered.select("doc_id", "source", "size", "source_size", "target"), taken
+    return numbered.select("__row", "doc_id", "source", "size", "source_size", "target"), taken
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
     """Per document its size, its source's size and target, and the words of it in the mix."""
-    sized, pieces = plan_mix(docs)
-    taken = pieces.groupBy("doc_id").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
-    return sized.join(taken, "doc_id", "left").select(
+    # Only the sizes are read again, and the plan writes them out with these numbers.
+    sized, pieces = plan_mix(docs.withColumn("__row", F.monotonically_increasing_id()))
+    taken = pieces.groupBy("__row").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
+    return sized.join(taken, "__row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
 
@@ -178,10 +187,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     A piece keeps the white space after its words.  ``n_chars``, if there, is
     that of the piece.
     """
-    _, pieces = plan_mix(docs)
-    per_doc = pieces.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("shard", "slot", "first", "last"))).alias("__pieces"))
+    numbered = numbered_rows(docs, "__row")
+    _, pieces = plan_mix(numbered)
+    per_doc = pieces.groupBy("__row").agg(F.sort_array(F.collect_list(F.struct("shard", "slot", "first", "last"))).alias("__pieces"))
     rest = [c for c in docs.columns if c not in ("text", "n_chars")]
-    joined = docs.join(per_doc, "doc_id").select(F.struct(*rest).alias("kept"), "text", "__pieces")
+    joined = numbered.join(per_doc, "__row").select(F.struct(*rest).alias("kept"), "text", "__pieces")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

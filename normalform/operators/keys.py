@@ -13,11 +13,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from normalform.session import reliable_checkpoint
+from normalform.session import reliable_checkpoint, scratch_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
 
 
+def numbered_rows(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with a number of its own for every row in ``column``.
+
+    The rows are written to the shared folder, so all later readers see the same
+    numbers, and each reads only the columns that it needs.
+    """
+    out = scratch_dir(df.sparkSession, "numbered")
+    df.withColumn(column, F.monotonically_increasing_id()).write.parquet(out)
+    return df.sparkSession.read.parquet(out)
+
+
 def order_columns(df: DataFrame, cols, nulls_last: bool = True) -> list[Column]:
     """Ascending sort expressions over ``cols``, NULLs last by default."""
     out = []

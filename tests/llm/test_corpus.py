@@ -62,6 +62,21 @@ def test_mix_meets_its_targets(spark):
         assert sorted(mixing.permuted(np.arange(size), size, 9)) == list(range(size))
 
 
+def test_mix_of_missing_and_repeated_ids(spark):
+    # Made-up documents: 20 without an id, 20 rows of one id, 5 of them equal, and 20 with their own ids.
+    texts = [" ".join(f"d{max(i - 5, 0) if 20 <= i < 26 else i}x{k}" for k in range(300 + i)) for i in range(60)]
+    ids = [None] * 20 + [7] * 20 + list(range(100, 120))
+    frame = spark.createDataFrame([(d, t, "en", "a", len(t), "") for d, t in zip(ids, texts, strict=True)], FIELDS)
+    rows = mixing.words_taken(frame).collect()
+    assert len(rows) == 60 and all(r.taken <= 2 * r.size for r in rows)
+    target = rows[0].target
+    assert abs(sum(r.taken for r in rows) - target) <= 0.03 * target
+    assert sum(r.taken for r in rows if r.doc_id is None) > 0
+    mixed = mixing.mixed_documents(frame).collect()
+    assert abs(sum(len(r.text.split()) for r in mixed) - target) <= 0.03 * target
+    assert {r.doc_id for r in mixed} >= {None, 7}
+
+
 def test_shards_add_up():
     owed = np.array([700, 60, 0, 264])
     parts = [mixing.shard_draw(owed, 16, k, 64) for k in range(16)]
