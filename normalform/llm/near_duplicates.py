@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from normalform.llm.words import mix, slices, split_words, word_hashes
 from normalform.operators.graph import connected_components
+from normalform.operators.keys import numbered_rows
 from normalform.session import reliable_checkpoint
 
 SHINGLE = 5
@@ -216,6 +217,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one of each group of near duplicates; all columns stay."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The documents with one of each group of near duplicates; all columns stay.
+
+    Every row is a document of its own, so repeated rows of one id, and copies
+    without an id, are duplicates like any others.  The row with the smallest id
+    stays, one without an id only if no other has one.
+    """
+    numbered = numbered_rows(docs, "__row")
+    groups = near_duplicates(numbered.select(F.col("__row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "__row"))
+    kept = (groups.join(numbered.select("__row", "doc_id"), "__row")
+            .groupBy("component_id").agg(first.alias("first")).select("first.__row"))
+    return numbered.join(kept, "__row", "left_semi").select(docs.columns)
