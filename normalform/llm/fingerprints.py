@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from normalform.llm.words import mix, slices
 
-GRAM = 16
-WINDOW = 48
+GRAM = 8
+WINDOW = 56
 
 
 def _window_minima(values: np.ndarray, window: int) -> np.ndarray:
@@ -35,14 +35,15 @@ def _window_minima(values: np.ndarray, window: int) -> np.ndarray:
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """The chosen 32-bit hashes of a text and their places, ascending.
 
-    Short texts have shorter runs and windows, so that they, too, get several
-    hashes; an empty text has none.
+    Short texts have shorter windows, so that they, too, get several hashes.  The
+    runs are equally long in all texts that reach ``gram`` characters, so hashes
+    of texts of any length compare; a shorter text is one run, an empty one none.
     """
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     if not len(points):
         return np.zeros(0, np.uint32), np.zeros(0, np.int64)
     rolled, length = points + np.uint64(1), 1
-    gram = min(gram, max(len(points) // 4, 1))
+    gram = min(gram, len(points))
     factor = np.uint64(0x100000001B3)
     with np.errstate(over="ignore"):
         while 2 * length <= gram:
