@@ -4,9 +4,9 @@ Three known forms are found by pattern: values assigned to a name such as
 ``password``, cloud access keys and long hexadecimal strings.  Other candidate
 strings are read through a sliding window.  The Shannon entropy of the window
 follows from how often each character occurs in it, and a step of the window
-changes only two of these counts.  Hexadecimal strings and strings over the
-base-64 alphabet have their own thresholds, and an allow-list of harmless
-forms suppresses candidates.  Only built-in functions are used.
+changes only two of these counts.  Hexadecimal strings, letters of one case with
+digits, and strings over the base-64 alphabet have their own thresholds, and an
+allow-list of harmless forms suppresses candidates.  Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20
 KINDS = ["assign", "access", "hex", "entropy"]
 WINDOW = 20
 #: Bits per character from which a window counts as random.
-HEX_BITS, BASE64_BITS = 3.0, 3.8
+HEX_BITS, ONE_CASE_BITS, BASE64_BITS = 3.0, 3.5, 3.8
 #: Candidates hold a letter and a digit; only the start of a run is tried.
 _RUN = "[A-Za-z0-9+/_=-]"
 CANDIDATE = rf"(?<!{_RUN})(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z]){_RUN}{{{WINDOW},}}"
@@ -38,7 +38,8 @@ def random_part(value: Column) -> Column:
     """``first`` and ``last``: the windows of a string (by their last character) that look
     random, from the first to the last one; null if none does."""
     weight = F.array(*(F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)))
-    limit = F.when(value.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(BASE64_BITS)
+    limit = (F.when(value.rlike("^[0-9a-fA-F]+$"), HEX_BITS)
+             .when(value.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), ONE_CASE_BITS).otherwise(BASE64_BITS))
 
     def changed(state: Column, char: Column, by: int) -> Column:
         def update(count: Column) -> Column:
