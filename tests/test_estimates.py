@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,25 @@ def test_a_renter_of_very_many_movies(spark):
                    (3, 1): 1, (3, 2): 2, (3, 3): 3}
 
 
+def test_scores_sum_over_all_movies(spark, monkeypatch):
+    monkeypatch.setattr(models, "RENTER_BLOCK", 7)
+    monkeypatch.setattr(models, "MOVIE_BLOCK", 30)
+    random = np.random.default_rng(4)
+    rented = {c: set(random.choice(np.arange(1, 121), 25, replace=False).tolist()) for c in range(40)}
+    rentals = spark.createDataFrame([(c, m) for c, ms in rented.items() for m in ms], "customer_id bigint, movie_id bigint")
+    movies = spark.createDataFrame([(m,) for m in range(1, 121)], "movie_id int")
+    of = {m: {c for c, ms in rented.items() if m in ms} for m in range(1, 121)}
+    got = {}
+    for r in models.recommend_movies(rentals, movies, k=10).collect():
+        score = sum(len(of[r.movie_id] & of[m]) / (len(of[r.movie_id]) * len(of[m])) ** 0.5 for m in rented[r.customer_id])
+        assert r.score == pytest.approx(score)
+        got.setdefault(r.customer_id, {})[r["rank"]] = r.score
+    for c, ms in rented.items():
+        scores = sorted((sum(len(of[o] & of[m]) / (len(of[o]) * len(of[m])) ** 0.5 for m in ms)
+                         for o in of if o not in ms and of[o]), reverse=True)
+        assert [got[c][n] for n in range(1, 11)] == pytest.approx(scores[:10])
+
+
 def test_shared_renters_in_blocks(spark, odd):
     rentals = spark.read.parquet(f"{odd}/rentals.parquet")
     rented = {}
