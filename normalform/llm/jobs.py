@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from normalform.llm import (
+    collocations,
     mixing,
     near_duplicates,
     packing,
     personal_data,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     secrets,
     token_files,
 )
@@ -55,3 +57,13 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that earlier documents already hold in longer passages."""
+    return repeated_passages.kept_words(read_table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))

@@ -68,9 +68,9 @@ def count_words(texts: pa.Array) -> np.ndarray:
     bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
     chars = np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]]
     bounds = bounds - bounds[0]
-    word = (chars != 32) & ((chars < 9) | (chars > 13))
-    first = word.copy()
-    first[1:] &= ~word[:-1]
+    space = (chars == 32) | ((chars > 8) & (chars < 14))
+    first = ~space
+    first[1:] &= space[:-1]
     heads = bounds[:-1][np.diff(bounds) > 0]
-    first[heads] = word[heads]
-    return np.diff(np.concatenate([[0], np.cumsum(first)])[bounds])
+    first[heads] = ~space[heads]
+    return np.diff(np.searchsorted(np.flatnonzero(first), bounds))
