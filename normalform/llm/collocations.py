@@ -33,6 +33,7 @@ SHARDS = 16
 LONGEST = 5
 SCALE = 1000
 MOST = 2000  # phrases returned for a language
+_SLICE = 4 << 20  # bytes of text counted together
 _SHARD_BITS = 23  # where a shard's number changes a key, below the bitmap's size
 #: A-Z to a-z, and every character that ends a piece of text to a point.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
@@ -44,8 +45,10 @@ class Tokens:
     def __init__(self, batch: pa.RecordBatch) -> None:
         texts = [(t or "").encode().translate(_PLAIN).replace(b".", b" . ") for t in batch.column("text").to_pylist()]
         joined = pa.array([b" ! ".join([*texts, b""])], pa.large_binary()).cast(pa.large_string())
+        del texts
         tokens = pc.ascii_split_whitespace(joined).values
         encoded = tokens.filter(pc.not_equal(tokens, "")).dictionary_encode()
+        del joined, tokens
         self.codes, self.distinct = encoded.indices.to_numpy(), encoded.dictionary
         marks = pc.is_in(self.distinct, pa.array([".", "!"], pa.large_string())).to_numpy(zero_copy_only=False)
         ends = pc.equal(self.distinct, "!").to_numpy(zero_copy_only=False)[self.codes]
@@ -57,13 +60,13 @@ class Tokens:
         salts = {lang: xxhash.xxh3_64_intdigest(lang) for lang in set(langs)}
         salt = np.array([salts[lang] for lang in langs], np.uint64)
         self.hashes = hashes[self.codes]
-        self.salts = salt[self.text] if len(self.text) else np.zeros(0, np.uint64)
+        self.salts = salt
 
     def keys(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of language and words for every phrase inside a piece, and the places of their first words."""
         count = max(len(self.codes) - length + 1, 0)
         at = np.flatnonzero(self.pieces[length:length + count] == self.pieces[:count])
-        keys = self.salts[at]
+        keys = self.salts[self.text[at]]
         for k in range(length):
             keys = keys * np.uint64(0x100000001B3) + self.hashes[at + k]
         return mix(keys), at
@@ -89,7 +92,7 @@ def _mined(docs: DataFrame, lengths: range, shorter: DataFrame | None = None) ->
     part = lengths[0] - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE):
             tokens = Tokens(batch)
             often = np.zeros(len(tokens.codes) + 1, np.int64)
             if part:
@@ -120,7 +123,7 @@ def _counted(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(bitmap(candidates, "key"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE):
             tokens = Tokens(batch)
             for length in range(1, LONGEST + 1):
                 keys, at = tokens.keys(length)

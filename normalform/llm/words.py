@@ -51,14 +51,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds few enough bytes of text to work on in memory."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        piece = np.cumsum(sizes, dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(piece, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def count_words(texts: pa.Array) -> np.ndarray:
