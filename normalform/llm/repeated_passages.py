@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,13 @@ from pyspark.sql import functions as F
 
 from normalform.llm.bitmaps import among, bitmap
 from normalform.llm.words import count_words, mix, slices, split_words, word_hashes
-from normalform.session import reliable_checkpoint, scratch_dir
+from normalform.session import scratch_dir
 
 WINDOW = 13
 ANCHOR = 3
 CROWD = 1000
 _CODE = 4  # bytes
+_BASE = 0x100000001B3
 _WORD = re.compile(r"[^ \t-\r]+")
 
 
@@ -107,7 +109,7 @@ def _anchors(hashed: np.ndarray) -> np.ndarray:
     """The anchor of the window at each word."""
     runs = np.zeros(max(len(hashed) - ANCHOR + 1, 0), np.uint64)
     for k in range(ANCHOR):
-        runs = runs * np.uint64(0x100000001B3) + hashed[k:k + len(runs)]
+        runs = runs * np.uint64(_BASE) + hashed[k:k + len(runs)]
     least, width = mix(runs), 1
     while width < WINDOW - ANCHOR + 1:
         step = min(width, WINDOW - ANCHOR + 1 - width)
@@ -115,8 +117,30 @@ def _anchors(hashed: np.ndarray) -> np.ndarray:
     return least
 
 
-def _passages(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Text number, first word in it, word count and anchor of each passage, with the codes and word bounds."""
+class _Passages(NamedTuple):
+    """All passages of a batch of texts, one after another."""
+
+    text: np.ndarray  # number of the text
+    start: np.ndarray  # first word, in its text
+    at: np.ndarray  # and among all words
+    size: np.ndarray  # in words
+    anchor: np.ndarray
+    code: np.ndarray  # a hash of all its words
+    words: np.ndarray  # codes of all words of the batch
+
+
+def _digests(hashed: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A hash of the ``size`` words from each place, by differences of one running sum."""
+    def powers(base: int) -> np.ndarray:
+        factors = np.full(len(hashed) + 1, base, np.uint64)
+        factors[0] = 1
+        return np.cumprod(factors)
+
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashed * powers(_BASE)[:-1])])
+    return mix((sums[at + size] - sums[at]) * powers(pow(_BASE, -1, 1 << 64))[at] + size.astype(np.uint64))
+
+
+def _passages(texts: pa.Array) -> _Passages:
     words = split_words(texts)
     hashed = word_hashes(words)
     anchors = _anchors(hashed)
@@ -125,86 +149,105 @@ def _passages(texts: pa.Array) -> tuple[np.ndarray, ...]:
     anchors, text = anchors[inside], text[inside]
     first = np.ones(len(inside), bool)
     first[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
-    at = np.flatnonzero(first)
-    lengths = np.diff(np.append(at, len(inside))) + WINDOW - 1
-    return text[at], inside[at] - words.bounds[text[at]], lengths, anchors[at], inside[at], hashed.astype(np.uint32)
+    place = np.flatnonzero(first)
+    size = np.diff(np.append(place, len(inside))) + WINDOW - 1
+    at, text = inside[place], text[place]
+    return _Passages(text, at - words.bounds[text], at, size, anchors[place], _digests(hashed, at, size),
+                     hashed.astype(np.uint32))
 
 
-def _shared_anchors(docs: DataFrame) -> DataFrame:
+def _anchor_use(docs: DataFrame) -> DataFrame:
+    """``anchor, several``: anchors of more than one document, and whether their passages differ."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            text, _, _, anchors, _, _ = _passages(batch.column("text"))
-            yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(text)),
-                                   "anchor": pa.array(anchors.view(np.int64))})
+            found = _passages(batch.column("text"))
+            yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(found.text)),
+                                   "anchor": pa.array(found.anchor.view(np.int64)),
+                                   "code": pa.array(found.code.view(np.int64))})
+
+    found = docs.select("doc_id", "text").mapInArrow(apply, "doc_id bigint, anchor bigint, code bigint")
+    least, most = (f("doc_id") for f in (F.min, F.max))
+    return (found.groupBy("anchor").agg(least.alias("low"), most.alias("high"),
+                                        (F.min("code") < F.max("code")).alias("several"))
+            .where("low < high").select("anchor", "several"))
+
 
-    found = docs.select("doc_id", "text").mapInArrow(apply, "doc_id bigint, anchor bigint")
-    return (found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-            .where("low < high").select("anchor"))
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written to the shared folder and read back."""
+    out = scratch_dir(df.sparkSession, name)
+    df.write.parquet(out)
+    return df.sparkSession.read.parquet(out)
 
 
 def _shared_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id, digest, anchor, start, words`` of the passages whose anchor several documents have."""
-    bits = docs.sparkSession.sparkContext.broadcast(bitmap(_shared_anchors(docs), "anchor"))
+    """``doc_id, digest, anchor, code, start, n_words, words`` of passages whose anchor several documents have.
+
+    ``words`` is null where all passages with the anchor are equal.
+    """
+    use = _stored(_anchor_use(docs), "anchors")
+    shared, differing = (docs.sparkSession.sparkContext.broadcast(bitmap(rows, "anchor"))
+                         for rows in (use, use.where("several")))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            text, start, lengths, anchors, at, codes = _passages(batch.column("text"))
-            wanted = np.flatnonzero(among(anchors, bits.value))
-            parts = [codes[a:a + n].tobytes() for a, n in zip(at[wanted], lengths[wanted], strict=True)]
-            rows = pa.array(text[wanted])
+            found = _passages(batch.column("text"))
+            kept = np.flatnonzero(among(found.anchor, shared.value))
+            text, start, at, size, anchor, code = (column[kept] for column in found[:-1])
+            words = [found.words[a:a + n].tobytes() if several else None
+                     for a, n, several in zip(at, size, among(anchor, differing.value), strict=True)]
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id").take(rows), "digest": batch.column("digest").take(rows),
-                "anchor": pa.array(anchors[wanted].view(np.int64)), "start": pa.array(start[wanted], pa.int64()),
-                "words": pa.array(parts, pa.binary())})
+                "doc_id": batch.column("doc_id").take(pa.array(text)), "digest": batch.column("digest").take(pa.array(text)),
+                "anchor": pa.array(anchor.view(np.int64)), "code": pa.array(code.view(np.int64)),
+                "start": pa.array(start, pa.int32()), "n_words": pa.array(size, pa.int32()),
+                "words": pa.array(words, pa.binary())})
 
-    out = scratch_dir(docs.sparkSession, "passages")
-    docs.mapInArrow(apply, "doc_id bigint, digest bigint, anchor bigint, start bigint, words binary").write.parquet(out)
-    return docs.sparkSession.read.parquet(out)
+    return _stored(docs.mapInArrow(apply, "doc_id bigint, digest bigint, anchor bigint, code bigint, start int, "
+                                   "n_words int, words binary"), "passages")
 
 
-def _repeats(firsts: DataFrame) -> DataFrame:
-    """``anchor, words, windows``: the windows of different passages that smaller ids hold."""
-    sizes = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    several = reliable_checkpoint(firsts.join(sizes, "anchor"))
-    shards = several.where(F.col("size") <= CROWD).groupBy("anchor").agg(
-        F.sort_array(F.collect_list(F.struct("first", "words"))).alias("passages"))
+def _repeats(passages: DataFrame) -> DataFrame:
+    """``anchor, code, windows``: the windows of different passages that smaller ids hold."""
+    firsts = passages.where("words is not null").groupBy("anchor", "code", "words").agg(F.min("doc_id").alias("first"))
+    firsts = _stored(firsts, "firsts")
+    crowds = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > CROWD).select("anchor")
+    shards = firsts.join(crowds, "anchor", "left_anti").groupBy("anchor").agg(
+        F.sort_array(F.collect_list(F.struct("first", "code", "words"))).alias("passages"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchors, words, windows = [], [], []
+            anchors, codes, windows = [], [], []
             for anchor, passages in zip(*(batch.column(c).to_pylist() for c in ("anchor", "passages")), strict=True):
                 pairs = [(p["first"], p["words"]) for p in passages]
-                for (_, codes), found in zip(pairs, repeated_windows(pairs), strict=True):
+                for passage, found in zip(passages, repeated_windows(pairs), strict=True):
                     if found:
                         anchors.append(anchor)
-                        words.append(codes)
+                        codes.append(passage["code"])
                         windows.append(found)
-            yield pa.record_batch([pa.array(anchors, pa.int64()), pa.array(words, pa.binary()),
-                                   pa.array(windows, pa.list_(pa.int64()))], names=["anchor", "words", "windows"])
+            yield pa.record_batch([pa.array(anchors, pa.int64()), pa.array(codes, pa.int64()),
+                                   pa.array(windows, pa.list_(pa.int32()))], names=["anchor", "code", "windows"])
 
-    searched = shards.mapInArrow(search, "anchor bigint, words binary, windows array<bigint>")
-    each = several.where(F.col("size") > CROWD).select("anchor", "words", "first", F.explode(F.sequence(
+    searched = shards.mapInArrow(search, "anchor bigint, code bigint, windows array<int>")
+    each = firsts.join(crowds, "anchor").select("anchor", "code", "words", "first", F.explode(F.sequence(
         F.lit(0), (F.length("words") / _CODE).cast("int") - WINDOW)).alias("window"))
-    each = each.withColumn("codes", F.expr(f"substring(words, window * {_CODE} + 1, {WINDOW * _CODE})"))
-    least = each.groupBy("codes").agg(F.min("first").alias("least"))
-    grouped = (each.join(least, "codes").where("first > least").groupBy("anchor", "words")
-               .agg(F.collect_list(F.col("window").cast("bigint")).alias("windows")))
+    each = each.select("anchor", "code", "first", "window",
+                       F.expr(f"substring(words, window * {_CODE} + 1, {WINDOW * _CODE})").alias("words"))
+    least = each.groupBy("words").agg(F.min("first").alias("least"))
+    grouped = (each.join(least, "words").where("first > least").groupBy("anchor", "code")
+               .agg(F.collect_list("window").alias("windows")))
     return searched.unionByName(grouped)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, digest, spans``: first and last word (exclusive) of repeats, from ``doc_id, digest, text``."""
     passages = _shared_passages(docs)
-    firsts = reliable_checkpoint(passages.groupBy("anchor", "words").agg(F.min("doc_id").alias("first")))
-    code = F.xxhash64("words").alias("code")
-    known = (firsts.join(_repeats(firsts), ["anchor", "words"], "left").select("anchor", code, "first", "windows"))
-    n_words = (F.length("words") / _CODE).cast("bigint")
-    found = (passages.select("doc_id", "digest", "anchor", code, "start", n_words.alias("n_words"))
-             .join(known, ["anchor", "code"]).where("doc_id > first or windows is not null"))
+    firsts = passages.groupBy("anchor", "code").agg(F.min("doc_id").alias("least"))
+    known = firsts.join(_repeats(passages), ["anchor", "code"], "left")
+    found = (passages.drop("words").join(known, ["anchor", "code"])
+             .where("doc_id > least or windows is not null"))
     whole = F.array(F.struct(F.col("start").alias("first"), (F.col("start") + F.col("n_words")).alias("last")))
     parts = F.transform("windows", lambda w: F.struct((F.col("start") + w).alias("first"),
                                                       (F.col("start") + w + WINDOW).alias("last")))
-    spans = F.when(F.col("doc_id") > F.col("first"), whole).otherwise(parts)
+    spans = F.when(F.col("doc_id") > F.col("least"), whole).otherwise(parts)
     return found.groupBy("doc_id", "digest").agg(F.flatten(F.collect_list(spans)).alias("spans"))
 
 
