@@ -44,6 +44,15 @@ def _value(field: Column) -> Column:
     return F.when(field == "", F.lit(None).cast("string")).otherwise(F.replace(inner, F.lit('""'), F.lit('"')))
 
 
+def csv_fields(text: Column, delimiter: Column) -> Column:
+    """The values of one CSV record: an unquoted empty field is NULL, ``""`` the empty text.
+
+    With a delimiter in front, every field follows one, and no match is empty.
+    """
+    text = F.concat(delimiter, F.regexp_replace(text, r"\r\z", ""))
+    return F.transform(F.regexp_extract_all(text, _field_pattern(delimiter), F.lit(1)), _value)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Upload lines with copies of the same (upload_id, line_no) counted once."""
     return lines.dropDuplicates(["upload_id", "line_no"])
@@ -84,10 +93,7 @@ def records(lines: DataFrame) -> DataFrame:
             .withColumn("text", F.lit(None).cast("string")).withColumn("unterminated", F.lit(True)))
     recs = one_line.unionByName(multi).unionByName(tail)
 
-    # With a delimiter in front, every field follows one, and no match is empty.
-    text = F.concat("delimiter", F.regexp_replace("text", r"\r\z", ""))
-    raw = F.regexp_extract_all(text, _field_pattern(F.col("delimiter")), F.lit(1))
-    fields = F.when(~F.col("unterminated"), F.transform(raw, _value))
+    fields = F.when(~F.col("unterminated"), csv_fields(F.col("text"), F.col("delimiter")))
     return recs.select(*keys, "line_no", fields.alias("fields"),
                        F.size(fields).alias("n_fields"), "unterminated") \
         .withColumn("n_fields", F.when(F.col("unterminated"), F.lit(None)).otherwise(F.col("n_fields")))

@@ -60,7 +60,7 @@ def parse(text: str, delim: str, line_numbers: list[int]):
         elif c == delim:
             end_field()
         elif c == "\n":
-            if cur and cur[-1] == "\r":
+            if cur and text[i - 1] == "\r":
                 cur.pop()
             end_field()
             records.append((line_numbers[start_idx], fields))
@@ -73,7 +73,7 @@ def parse(text: str, delim: str, line_numbers: list[int]):
     if in_q:
         records.append((line_numbers[start_idx], None))
     else:
-        if cur and cur[-1] == "\r":
+        if cur and text[-1] == "\r":
             cur.pop()
         end_field()
         records.append((line_numbers[start_idx], fields))
