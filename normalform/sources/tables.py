@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from normalform.session import configure
 
@@ -20,9 +21,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def write_together(spark: SparkSession, outputs: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def write_together(spark: SparkSession, outputs: dict[str, DataFrame], folder: str,
+                   buckets: str | None = None) -> dict[str, DataFrame]:
     """Write several tables under ``folder`` and mark them committed together.
 
+    Tables with a column named ``buckets`` get a folder for each of its values.
+
     Every attempt writes to its own folder, and a marker written last names the
     attempt that counts.  A run that stopped halfway therefore leaves nothing
     in the way, and repeating a committed write changes nothing.  Returns the
@@ -33,13 +37,16 @@ def write_together(spark: SparkSession, outputs: dict[str, DataFrame], folder: s
 
         def write(item) -> None:
             name, df = item
-            df.write.mode("errorifexists").parquet(f"{folder}/{attempt}/{name}")
+            if buckets in df.columns:
+                df.repartition(buckets).write.partitionBy(buckets).parquet(f"{folder}/{attempt}/{name}")
+            else:
+                df.write.mode("errorifexists").parquet(f"{folder}/{attempt}/{name}")
 
         # The tables are independent jobs; submitting them together lets them share the cluster.
         with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
             list(pool.map(write, outputs.items()))
         spark.createDataFrame([(attempt,)], _MARKER).coalesce(1).write.json(f"{folder}/_committed/{attempt}")
-    return read_committed(spark, folder, list(outputs))
+    return read_committed(spark, folder, {name: df.schema for name, df in outputs.items()})
 
 
 def _attempt(spark: SparkSession, folder: str) -> str | None:
@@ -50,12 +57,17 @@ def _attempt(spark: SparkSession, folder: str) -> str | None:
         return None
 
 
-def read_committed(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
-    """Read tables written by :func:`write_together`; fails if not committed."""
+def read_committed(spark: SparkSession, folder: str, names: list[str] | dict[str, StructType]) -> dict[str, DataFrame]:
+    """Read tables written by :func:`write_together`; fails if not committed.
+
+    ``names`` may map them to their schemas, which a table in buckets needs if it is empty.
+    """
     attempt = _attempt(spark, folder)
     if attempt is None:
         raise FileNotFoundError(f"no committed tables in {folder}")
-    return {n: spark.read.parquet(f"{folder}/{attempt}/{n}") for n in names}
+    schemas = names if isinstance(names, dict) else dict.fromkeys(names)
+    return {n: (spark.read.schema(schema) if schema else spark.read).parquet(f"{folder}/{attempt}/{n}")
+            for n, schema in schemas.items()}
 
 
 def read_versions(spark: SparkSession, parent: str, versions: list[int], name: str) -> DataFrame:

@@ -132,3 +132,25 @@ def test_rental_report_without_rentals(spark, odd, tmp_dir):
     out = rr.update_report(spark, movie_file, renters, tmp_dir, f"{tmp_dir}/out")
     assert out["report"].columns == REPORT_COLUMNS
     assert out["report"].isEmpty()
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_dir):
+    # Made-up customers and changes; the third change arrives late and belongs before the second.
+    columns = "customer_id string, customer_name string, gender string, segment string, country string, " \
+              "city string, state string, age string"
+    base = spark.createDataFrame([(str(k), f"name {k}", *"abcdef") for k in range(200)], columns)
+    applier = fs.FeedApplier(spark, base, tmp_dir, 16)
+    changes = [(5, "UPDATE", "7", "new"), (3, "DELETE", "7", None), (4, "INSERT", "7", "again"), (6, "insert", "900", "x")]
+    fields = f"seq long, op string, {columns}, changed_at timestamp_ntz"
+
+    def batch(*rows):
+        return spark.createDataFrame([(s, op, key, name, *[None] * 7) for s, op, key, name in rows], fields)
+
+    for number, row in enumerate(changes):
+        applier(batch(row), number)
+        applier(batch(row), number)  # a replay
+    assert sorted(applier.latest()) == sorted({r.bucket for r in applier.in_buckets(batch(*changes)).collect()})
+    assert sum(spark.read.parquet(f"{tmp_dir}/state/{k}/*/table/").count() for k in range(4)) < 100
+    table, log = applier.read(applier.latest())
+    _same(table.drop("bucket"), fd.applied_table(base, batch(*changes)))
+    _same(log.select(*fd.LOG_COLUMNS), fd.audit_log(base, batch(*changes)))
