@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from normalform.functions.text import int32_or_null, strict_date_or_null
 from normalform.operators.normalize import bridge, explode_tokens, number_names
+from normalform.operators.spellings import similar_names
 
 CATALOG_COLUMNS = [
     "movie_id", "title", "year", "rating", "runtime", "genre", "released",
@@ -231,3 +232,19 @@ def genre_name_links(raw: DataFrame) -> DataFrame:
     rows = _with_int_id(raw).select("__movie_id", "genre")
     return genre_names(rows, keep=["__movie_id"]).select(
         F.col("__movie_id").alias("movie_id"), "name").distinct()
+
+
+def name_variants(raw: DataFrame) -> DataFrame:
+    """``name_a, name_b, distance, movies_a, movies_b``: directors whose names are at most two edits apart.
+
+    The movies are those linked to each name where every name of a cell counts.
+    """
+    rows = _with_int_id(raw).select("__movie_id", "director")
+    movies = (director_names(rows, keep=["__movie_id"]).groupBy("name")
+              .agg(F.count_distinct("__movie_id").cast("bigint").alias("movies")))
+    pairs = similar_names(director_names(raw))
+    for side in "ab":
+        pairs = pairs.join(movies.select(F.col("name").alias(f"name_{side}"), F.col("movies").alias(f"movies_{side}")),
+                           f"name_{side}", "left")
+    return pairs.select("name_a", "name_b", "distance",
+                        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("movies_a", "movies_b")))

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from normalform.plans import catalog, rentals
 from normalform.operators.checks import ConstraintViolation, duplicates
+from normalform.operators.dependencies import dependencies
+from normalform.operators.formats import odd_formats
+from normalform.plans import catalog, deletions, rentals
 from normalform.plans.model import RentalTables
 from normalform.session import scratch_dir
 from normalform.sources.tables import read_table, write_together
@@ -143,3 +145,23 @@ def plot_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
     pairs = similar_pairs(_catalog(spark, folder), "movie_id", "fullplot", NEAR_DUPLICATE_THRESHOLD)
     return pairs.select(pairs["a"].alias("movie_id_a"), pairs["b"].alias("movie_id_b"), "similarity")
+
+
+def movie_file_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the raw catalog determine which others."""
+    return dependencies(_catalog(spark, folder))
+
+
+def odd_value_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of unusual format in the imported text files."""
+    return odd_formats({name: read_table(spark, folder, name) for name in ("movie_file", "customer_file")})
+
+
+def director_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of directors whose names are spelt nearly alike, with the number of their movies."""
+    return catalog.name_variants(_catalog(spark, folder))
+
+
+def delete_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What deleting each movie, genre, director and customer would take along, and what forbids it."""
+    return deletions.delete_impact(RentalTables.from_folder(spark, folder))

@@ -10,10 +10,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from normalform.plans import audit_runs
 from normalform.plans import customers as cu
 from normalform.plans import feed as fd
+from normalform.plans.customers import KEY
 from normalform.session import scratch_dir
 from normalform.sources import uploads as up
 from normalform.sources.tables import read_table, write_together
@@ -152,3 +154,12 @@ def customer_log_erasure(spark: SparkSession, folder: str) -> DataFrame:
                   fd.applied_table(customers, feed)).write.parquet(f"{out}/erased")
     spark.read.parquet(f"{out}/erased").write.mode("overwrite").parquet(f"{out}/audit_log")
     return spark.read.parquet(f"{out}/audit_log").drop("log_id")
+
+
+def customer_month_end_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per segment at every month's end; the whole tables are written, a folder for each month."""
+    out = scratch_dir(spark, "customer_month_ends")
+    fd.month_end_tables(_customers(spark, folder), _feed(spark, folder)).repartition("month", KEY).write.partitionBy(
+        "month").parquet(out)
+    tables = spark.read.parquet(out).where(~F.col("deleted"))
+    return tables.groupBy("month", "segment").agg(F.count(F.lit(1)).alias("customers"))

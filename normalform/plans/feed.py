@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,3 +155,50 @@ def erased_log(log: DataFrame, customers: DataFrame) -> DataFrame:
               for c in ("old_data", "new_data")}
     return (log.withColumn("__key", image_key).join(present, "__key", "left")
             .withColumns(erased).select(*log.columns))
+
+
+def month_end_tables(customers: DataFrame, feed: DataFrame) -> DataFrame:
+    """The customer table at the end of every month in which the feed has changes.
+
+    A row of the table has ``month`` (its first day) and the ``seq`` of the
+    change that made it (below all changes for a row of the file).  Deleted
+    customers stay as rows with ``deleted``, so that :func:`state_from_snapshot`
+    can tell whether a later change replaces them.  A change counts from the
+    month of its ``changed_at`` on, in ``seq`` order.
+    """
+    months = sorted(r["month"] for r in feed.select(F.trunc("changed_at", "month").alias("month")).distinct().collect())
+    valid, _ = valid_changes(feed)
+    row = F.struct("seq", *[c for c in CUSTOMER_COLUMNS if c != KEY], "deleted")
+    first = customers.select(*CUSTOMER_COLUMNS, F.lit(ch.FIRST).alias("seq"), F.lit(False).alias("deleted"),
+                             F.lit("0001-01-01").cast("date").alias("since"))
+    changes = valid.select(*CUSTOMER_COLUMNS, "seq", (F.col("__op") == "DELETE").alias("deleted"),
+                           F.trunc("changed_at", "month").alias("since"))
+    # One row per customer and month, so the windows hold at most as many rows as there are months.
+    monthly = first.unionByName(changes).groupBy(KEY, "since").agg(F.max_by(row, "seq").alias("row"))
+    order = Window.partitionBy(KEY).orderBy("since")
+    states = monthly.select(KEY, "since", F.max("row").over(order).alias("row"), F.lead("since").over(order).alias("until"))
+    covered = F.filter(F.array(*map(F.lit, months)).cast("array<date>"), lambda m: (m >= F.col("since")) & (
+        F.col("until").isNull() | (m < F.col("until"))))
+    return states.select(F.explode(covered).alias("month"), KEY, "row.*").select(
+        "month", *CUSTOMER_COLUMNS, "seq", "deleted")
+
+
+def state_from_snapshot(snapshots: DataFrame, feed: DataFrame, moment: datetime) -> DataFrame:
+    """The customer table as of ``moment`` from the last month end before it and the changes since.
+
+    ``snapshots`` are stored :func:`month_end_tables`; with a folder for each
+    month only one is read, and of the feed only the changes of less than a month,
+    or of all later months if the feed was quiet.
+    """
+    at = F.lit(moment).cast("timestamp_ntz")
+    ends = snapshots.select("month").distinct().where(F.add_months("month", 1).cast("timestamp_ntz") <= at)
+    month = ends.agg(F.max("month")).first()[0]
+    if month is None:
+        raise ValueError("no month ended before this moment")
+    valid, _ = valid_changes(feed.where((F.col("changed_at") >= F.add_months(F.lit(month), 1).cast("timestamp_ntz"))
+                                        & (F.col("changed_at") < at)))
+    changes = valid.select(*CUSTOMER_COLUMNS, "seq", (F.col("__op") == "DELETE").alias("deleted"))
+    rows = snapshots.where(F.col("month") == month).drop("month").unionByName(changes)
+    row = F.struct(*[c for c in CUSTOMER_COLUMNS if c != KEY], "deleted")
+    last = rows.groupBy(KEY).agg(F.max_by(row, "seq").alias("row"))
+    return last.where(~F.col("row.deleted")).select(KEY, "row.*").select(*CUSTOMER_COLUMNS)

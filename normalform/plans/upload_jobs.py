@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from normalform.operators.column_order import column_order
 from normalform.plans.customers import CUSTOMER_COLUMNS
 from normalform.session import reliable_checkpoint, scratch_dir
 from normalform.sources import uploads as up
@@ -115,6 +116,20 @@ def upload_positional_load(spark: SparkSession, folder: str) -> DataFrame:
     return up.positional_rows(up.records(_lines(spark, folder)), CUSTOMER_COLUMNS)
 
 
+def load_by_position(spark: SparkSession, rows: DataFrame, customers: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write uploaded customer rows, but set aside the uploads whose columns stand in another order.
+
+    ``rows`` are positional rows of all uploads and ``customers`` shows what
+    each column holds.  Writes and returns ``customers``, ``quarantine`` and
+    ``order``, the column found at every position of every upload.
+    """
+    order = write_together(spark, {"order": column_order(rows, "upload_id", customers)}, f"{out}/order")["order"]
+    swapped = order.where("swapped").select("upload_id").distinct()
+    loaded = write_together(spark, {"customers": rows.join(swapped, "upload_id", "left_anti"),
+                                    "quarantine": rows.join(swapped, "upload_id", "left_semi")}, f"{out}/loaded")
+    return {**loaded, "order": order}
+
+
 def upload_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed records of the uploads with their line numbers."""
     return up.bad_records(up.records(_lines(spark, folder)))

@@ -1,12 +1,5 @@
 """Reference SQL (DuckDB) for the upload jobs that SQL can state directly."""
 
-UPLOAD_TABLE_NAMES_SQL = r"""
-SELECT upload_id, path,
-  regexp_replace(regexp_replace(regexp_replace(regexp_replace(path, '^.*[/\\]', ''),
-    '\.[^.]*$', ''), '[^A-Za-z0-9_]', '_', 'g'), '^([0-9])', '_\1') AS table_name
-FROM (SELECT DISTINCT upload_id, path FROM upload_lines)
-"""
-
 UPLOAD_TEXT_LINES_SQL = r"""
 SELECT upload_id, line_no, regexp_replace(line, '\r$', '') AS line
 FROM (SELECT DISTINCT upload_id, line_no, line FROM upload_lines)

@@ -1,78 +1,66 @@
-"""A five-movie catalog with ten customers and fifteen rentals, normalized and reported.
-
-The rows are a small worked example (names, dates and lists as given);
-dimension ids are compared by name, not by number.
-"""
+"""A small invented rental shop: its catalog is normalized, its rentals are loaded and reported."""
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import functions as F
-
 from normalform.plans import catalog, rentals
 
+FIELDS = "movie_id string, title string, year string, rating string, runtime string, genre string, " \
+         "released string, director string"
+# Made-up films: a padded genre, a repeated one, two directors in one cell, no genre, no director, no title.
 CATALOG = [
-    ("1", "Pauvre Pierrot", "1892", None, "4 min", "Animation, Comedy,Short", "1892-10-28", "mile Reynaud"),
-    ("2", "Blacksmith Scene", "1893", "UNRATED", "1 min", "Short", "1893-05-09", "William K.L. Dickson"),
-    ("3", "Edison Kinetoscopic", "1894", None, "1 min", "Documentary, Short", "1894-01-09", "William K.L. Dickson"),
-    ("4", "Tables Turned", "1895", None, "1 min", "Comedy, Short", None, "Louis Lumre"),
-    ("5", "Baby's Dinner", "1895", None, "1 min", "Documentary, Short", "1895-12-28", "Louis Lumre"),
+    ("10", "Glass Harbour", "2001", "PG", "95 min", "Drama, Crime", "2001-03-04", "Ida Voss"),
+    ("20", "The Ninth Ferry", "2004", None, "80 min", "Crime,Crime, Sea ", None, "Ida Voss, Tom Abel"),
+    ("30", "Low Tide", "2010", None, None, None, "2010-12-31", "Tom Abel"),
+    ("40", "Salt", "2011", None, None, "Sea", None, None),
+    ("50", None, "2012", None, None, "Lost", None, "Tom Abel"),
 ]
-CUSTOMERS = [(1, "Sok Dara", 28), (2, "Chan Sreyneang", 32), (3, "Ly Vannak", 45), (4, "Kim Sophea", 26),
-             (5, "Chhun Ratha", 38), (6, "Men Pisey", 22), (7, "Phan Sokchea", 30), (8, "Touch Socheat", 40),
-             (9, "Khun Borey", 35), (10, "Ros Sreypov", 29)]
-RENTALS = [(1, 1, 1, 5), (2, 3, 2, 6), (3, 5, 3, 8), (4, 2, 4, 7), (5, 4, 5, 10), (6, 6, 6, 11), (7, 7, 7, 12),
-           (8, 8, 8, 15), (9, 9, 9, 14), (10, 10, 10, 16), (1, 2, 11, 14), (3, 4, 12, 17), (5, 1, 13, 18),
-           (7, 5, 14, 19), (9, 3, 15, 20)]
-
+# Made-up customers and rentals: one still open, one of a film without a genre, two that point at nothing.
+CUSTOMERS = [(1, "Mara Lund", 33), (2, "Otto Finn", None)]
+RENTALS = [(1, 10, 2, 9), (2, 10, 3, None), (1, 30, 5, 6), (1, 99, 5, 6), (7, 10, 5, 6)]
 
-def _raw(spark):
-    cols = "movie_id string, title string, year string, rating string, runtime string, genre string, " \
-           "released string, director string"
-    return spark.createDataFrame(CATALOG, cols)
 
+def _day(number):
+    return number and datetime.date(2024, 5, number)
 
-def test_normal_forms(spark):
-    raw = _raw(spark)
-    assert catalog.genre_first_normal_form(raw).count() == 10
-    genres = catalog.genre_dimension(raw)
-    directors = catalog.director_dimension(raw)
-    assert sorted(r.name for r in genres.collect()) == ["Animation", "Comedy", "Documentary", "Short"]
-    assert sorted(r.name for r in directors.collect()) == ["Louis Lumre", "William K.L. Dickson", "mile Reynaud"]
-    assert catalog.movie_entity(raw).count() == 5
-    g = catalog.genre_links(raw, genres).join(genres, "genre_id")
-    assert g.count() == 10
-    d = catalog.director_links(raw, directors).join(directors, "director_id")
-    assert sorted((r.movie_id, r.name) for r in d.collect()) == [
-        (1, "mile Reynaud"), (2, "William K.L. Dickson"), (3, "William K.L. Dickson"),
-        (4, "Louis Lumre"), (5, "Louis Lumre")]
 
-
-def test_report_and_orphans(spark):
-    raw = _raw(spark)
-    movies = catalog.movie_entity(raw)
-    genres = catalog.genre_dimension(raw)
-    directors = catalog.director_dimension(raw)
+def _shop(spark):
+    raw = spark.createDataFrame(CATALOG, FIELDS)
     customers = spark.createDataFrame(
-        [(i, n, None, a, None, None) for i, n, a in CUSTOMERS],
+        [(i, name, None, age, None, None) for i, name, age in CUSTOMERS],
         "customer_id bigint, customer_name string, gender string, age int, phone string, email string")
     events = spark.createDataFrame(
-        [(c, m, datetime.date(2025, 8, d1), datetime.date(2025, 8, d2), datetime.datetime(2025, 8, d1))
-         for c, m, d1, d2 in RENTALS],
+        [(c, m, _day(begin), _day(end), datetime.datetime(2024, 5, begin)) for c, m, begin, end in RENTALS],
         "customer_id bigint, movie_id bigint, rental_date date, return_date date, recorded_at timestamp_ntz")
-    assert rentals.rental_orphans(events, customers, movies).where(F.col("missing") == "movie").count() == 5
+    return raw, customers, events
+
+
+def test_catalog_in_normal_form(spark):
+    raw, _, _ = _shop(spark)
+    genres, directors = catalog.genre_dimension(raw), catalog.director_dimension(raw)
+    assert [(r.genre_id, r.name) for r in genres.orderBy("genre_id").collect()] == [
+        (1, "Crime"), (2, "Drama"), (3, "Lost"), (4, "Sea")]
+    assert [r.name for r in directors.orderBy("director_id").collect()] == ["Ida Voss", "Tom Abel"]
+    assert sorted(r.movie_id for r in catalog.movie_entity(raw).collect()) == [10, 20, 30, 40]
+    links = catalog.genre_links(raw, genres).join(genres, "genre_id")
+    assert sorted((r.movie_id, r.name) for r in links.collect()) == [
+        (10, "Crime"), (10, "Drama"), (20, "Crime"), (20, "Sea"), (40, "Sea"), (50, "Lost")]
+    for match, expected in (("whole", [(10, 1), (30, 2), (50, 2)]), ("token", [(10, 1), (20, 1), (20, 2), (30, 2), (50, 2)])):
+        assert sorted(map(tuple, catalog.director_links(raw, directors, match).collect())) == expected
+
+
+def test_rentals_loaded_and_reported(spark):
+    raw, customers, events = _shop(spark)
+    movies, genres, directors = catalog.movie_entity(raw), catalog.genre_dimension(raw), catalog.director_dimension(raw)
+    orphans = rentals.rental_orphans(events, customers, movies)
+    assert sorted((r.movie_id, r.missing) for r in orphans.collect()) == [(10, "customer"), (99, "movie")]
     loaded = rentals.rental_load(events, customers, movies)
     report = rentals.rental_report(movies, catalog.director_links(raw, directors), directors, loaded,
                                    customers, catalog.genre_links(raw, genres), genres)
-    got = sorted((r.movie_title, r.customer_name, r.age, r.genre_names, r.rental_date.day, r.return_date.day)
-                 for r in report.collect())
-    title = {int(c[0]): c[1] for c in CATALOG}
-    name = {i: (n, a) for i, n, a in CUSTOMERS}
-    lists = {1: "Animation, Comedy, Short", 2: "Short", 3: "Documentary, Short", 4: "Comedy, Short",
-             5: "Documentary, Short"}
-    want = sorted((title[m], name[c][0], name[c][1], lists[m], d1, d2) for c, m, d1, d2 in RENTALS if m <= 5)
-    assert got == want
+    found = {(r.movie_title, r.customer_name, r.director_name, r.age, r.genre_names, r.return_date) for r in report.collect()}
+    assert found == {("Glass Harbour", "Mara Lund", "Ida Voss", 33, "Crime, Drama", _day(9)),
+                     ("Glass Harbour", "Otto Finn", "Ida Voss", None, "Crime, Drama", None)}
 
 
 def test_look_alike_rentals_repeat_genres(spark):
