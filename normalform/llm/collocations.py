@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from normalform.llm.bitmaps import among, bitmap
+from normalform.llm.steps import stored
 from normalform.llm.words import mix, slices
-from normalform.session import reliable_checkpoint
 
 SUPPORT = 100
 SHARDS = 16
@@ -111,8 +111,8 @@ def _mined(docs: DataFrame, lengths: range, shorter: DataFrame | None = None) ->
                                        "key": pa.array(keys[first].view(np.int64)), "n": pa.array(n, pa.int64())})
 
     found = docs.mapInArrow(count, "shard bigint, key bigint, n bigint")
-    return reliable_checkpoint(found.groupBy("shard", "key").agg(F.sum("n").alias("n"))
-                               .where(F.col("n") * SHARDS >= SUPPORT).select("shard", "key"))
+    return stored(found.groupBy("shard", "key").agg(F.sum("n").alias("n"))
+                  .where(F.col("n") * SHARDS >= SUPPORT).select("shard", "key"), "frequent")
 
 
 def _counted(docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def frequent_phrases(docs: DataFrame) -> DataFrame:
     words = _mined(dealt, range(1, 2))
     pairs = _mined(dealt, range(2, 3), words)
     longer = _mined(dealt, range(3, LONGEST + 1), pairs)
-    return reliable_checkpoint(_counted(dealt, words.union(pairs).union(longer)))
+    return stored(_counted(dealt, words.union(pairs).union(longer)), "phrases")
 
 
 def _words(phrase: Column, first: Column | int, count: Column) -> Column:

@@ -100,8 +100,10 @@ def learn_weights(texts: pa.Array, labels: list[int]) -> np.ndarray:
 def scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """The probability of good quality for each text; a text without words gets the bias alone."""
     found, bounds = features(texts)
-    sums = np.concatenate([[0], np.cumsum(weights[found])])[bounds]
-    total = np.diff(sums) * SCALE / np.maximum(np.diff(bounds), 1) + weights[SIZE]
+    sums, full = np.zeros(len(texts)), np.flatnonzero(np.diff(bounds))
+    if len(full):  # every text is summed on its own, so its neighbours do not matter
+        sums[full] = np.add.reduceat(weights[found].astype(np.float64), bounds[:-1][full])
+    total = sums * SCALE / np.maximum(np.diff(bounds), 1) + float(weights[SIZE])
     return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
@@ -136,8 +138,8 @@ def score_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def held_out(doc_id="doc_id"):
-    """Documents whose labels are never learned from: a fifth, by a checksum of the id."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+    """Documents whose labels are never learned from: a fifth, by a checksum of the id, and those without one."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
 def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -153,8 +155,9 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     weights = train(docs, labels.where(~held_out()))
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield batch.filter(pa.array(scores(batch.column("text"), shared.value) >= THRESHOLD))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [scores(b.column("text"), shared.value) for b in slices(iter([pa.record_batch({"text": texts})]))]
+        return pa.array(np.concatenate([*parts, np.zeros(0)]), pa.float64())
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(score("text") >= THRESHOLD)

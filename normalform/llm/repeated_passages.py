@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normalform.llm.bitmaps import among, bitmap
+from normalform.llm.steps import stored
 from normalform.llm.words import count_words, mix, slices, split_words, word_hashes
-from normalform.session import scratch_dir
 
 WINDOW = 13
 ANCHOR = 3
@@ -172,19 +172,12 @@ def _anchor_use(docs: DataFrame) -> DataFrame:
             .where("low < high").select("anchor", "several"))
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df``, written to the shared folder and read back."""
-    out = scratch_dir(df.sparkSession, name)
-    df.write.parquet(out)
-    return df.sparkSession.read.parquet(out)
-
-
 def _shared_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, digest, anchor, code, start, n_words, words`` of passages whose anchor several documents have.
 
     ``words`` is null where all passages with the anchor are equal.
     """
-    use = _stored(_anchor_use(docs), "anchors")
+    use = stored(_anchor_use(docs), "anchors")
     shared, differing = (docs.sparkSession.sparkContext.broadcast(bitmap(rows, "anchor"))
                          for rows in (use, use.where("several")))
 
@@ -201,14 +194,14 @@ def _shared_passages(docs: DataFrame) -> DataFrame:
                 "start": pa.array(start, pa.int32()), "n_words": pa.array(size, pa.int32()),
                 "words": pa.array(words, pa.binary())})
 
-    return _stored(docs.mapInArrow(apply, "doc_id bigint, digest bigint, anchor bigint, code bigint, start int, "
+    return stored(docs.mapInArrow(apply, "doc_id bigint, digest bigint, anchor bigint, code bigint, start int, "
                                    "n_words int, words binary"), "passages")
 
 
 def _repeats(passages: DataFrame) -> DataFrame:
     """``anchor, code, windows``: the windows of different passages that smaller ids hold."""
     firsts = passages.where("words is not null").groupBy("anchor", "code", "words").agg(F.min("doc_id").alias("first"))
-    firsts = _stored(firsts, "firsts")
+    firsts = stored(firsts, "firsts")
     crowds = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > CROWD).select("anchor")
     shards = firsts.join(crowds, "anchor", "left_anti").groupBy("anchor").agg(
         F.sort_array(F.collect_list(F.struct("first", "code", "words"))).alias("passages"))
@@ -241,14 +234,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, digest, spans``: first and last word (exclusive) of repeats, from ``doc_id, digest, text``."""
     passages = _shared_passages(docs)
     firsts = passages.groupBy("anchor", "code").agg(F.min("doc_id").alias("least"))
-    known = firsts.join(_repeats(passages), ["anchor", "code"], "left")
+    known = firsts.join(stored(_repeats(passages), "repeats"), ["anchor", "code"], "left")
     found = (passages.drop("words").join(known, ["anchor", "code"])
              .where("doc_id > least or windows is not null"))
     whole = F.array(F.struct(F.col("start").alias("first"), (F.col("start") + F.col("n_words")).alias("last")))
     parts = F.transform("windows", lambda w: F.struct((F.col("start") + w).alias("first"),
                                                       (F.col("start") + w + WINDOW).alias("last")))
     spans = F.when(F.col("doc_id") > F.col("least"), whole).otherwise(parts)
-    return found.groupBy("doc_id", "digest").agg(F.flatten(F.collect_list(spans)).alias("spans"))
+    return stored(found.groupBy("doc_id", "digest").agg(F.flatten(F.collect_list(spans)).alias("spans")), "spans")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

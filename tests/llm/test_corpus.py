@@ -10,6 +10,7 @@ import pyarrow as pa
 
 import corpus_pipeline
 from normalform.llm import mixing, packing, quality_classifier, token_files
+from normalform.llm.labels import labelled_sample
 from normalform.llm.tokens import default_tokenizer, encoder
 
 FIELDS = "doc_id bigint, text string, lang string, source string, n_chars bigint, number string"
@@ -115,6 +116,24 @@ def test_classifier_on_documents_it_has_not_seen(medium):
     assert 0 <= quality_classifier.scores(pa.array(["", None]), weights)[0] <= 1
 
 
+def test_scores_do_not_depend_on_other_texts():
+    # Made-up texts: one long, many short, some empty.
+    random = np.random.default_rng(4)
+    texts = [" ".join(f"w{k}" for k in random.integers(0, 99, n)) for n in (30000, *random.integers(0, 40, 200))]
+    weights = random.normal(size=quality_classifier.SIZE + 1).astype(np.float32)
+    together = quality_classifier.scores(pa.array(texts), weights)
+    assert together.tolist() == [quality_classifier.scores(pa.array([t]), weights)[0] for t in texts]
+
+
+def test_sample_stays_within_its_bound(spark):
+    # Made-up labels: ids that repeat in both tables, and missing ones.
+    ids = [1, 1, 1, 2, 2, None, 3, 4]
+    docs = spark.createDataFrame([(i, f"text {k}") for k, i in enumerate(ids)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, k % 2) for k, i in enumerate(ids)], "doc_id long, quality int")
+    rows = labelled_sample(docs, labels, "quality", 3).collect()
+    assert len(rows) == 3 == len({r.doc_id for r in rows})
+
+
 def test_pipeline_stages(spark, small):
     for docs in (corpus(spark, 0), corpus(spark, 60)):
         for name, stage in corpus_pipeline.STAGES:
