@@ -123,6 +123,7 @@ def load_by_position(spark: SparkSession, rows: DataFrame, customers: DataFrame,
     each column holds.  Writes and returns ``customers``, ``quarantine`` and
     ``order``, the column found at every position of every upload.
     """
+    rows = reliable_checkpoint(rows)
     order = write_together(spark, {"order": column_order(rows, "upload_id", customers)}, f"{out}/order")["order"]
     swapped = order.where("swapped").select("upload_id").distinct()
     loaded = write_together(spark, {"customers": rows.join(swapped, "upload_id", "left_anti"),
