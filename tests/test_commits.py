@@ -31,8 +31,10 @@ def test_a_feed_batch_can_be_replayed(spark, tmp_dir):
         F.lit(1).cast("bigint").alias("seq"), F.lit("INSERT").alias("op"), "*",
         F.lit("2024-01-01").cast("timestamp_ntz").alias("changed_at"))
     for _ in range(2):
-        FeedApplier(spark, base, tmp_dir)(change, 0)
-    assert read_committed(spark, f"{tmp_dir}/state/0", ["table"])["table"].count() == 2
+        applier = FeedApplier(spark, base, tmp_dir)
+        applier(change, 0)
+    table, log = applier.read(applier.latest())
+    assert (table.count(), log.count()) == (2, 1)
 
 
 def test_a_number_before_a_line_break_is_no_integer(spark):
