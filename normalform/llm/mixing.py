@@ -2,13 +2,14 @@
 
 The words of a source, its documents one after another by id, are cut into
 blocks of ``BLOCK`` words.  The mix is a sequence of slots in output shards.
-How many slots of a shard each source gets is drawn at random, without
-replacement from the slots that the source is owed in total, so every shard is
-a random mix and the totals still meet the targets.  The slots of a source run
-through a pseudorandom permutation of its blocks, again and again if it is
-owed more slots than it has blocks.  Any shard's draw can be worked out on its
-own by halving the range of shards down to it, so no table of slots passes
-through the driver.  Every row is a document of its own, whether its id is
+Every shard draws how many of its slots each source gets from one multinomial
+distribution, seeded by the shard's number.  A running sum over the shards says
+where each source continues.  Chance gives some sources a few slots more than
+they are owed and others fewer: what is too much is left out, and closing shards
+hold what is missing, so the totals meet the targets at every size.  The slots of
+a source run through a pseudorandom permutation of its blocks, again and again if
+it is owed more slots than it has blocks.  No table of slots passes through the
+driver.  Every row is a document of its own, whether its id is
 missing, repeated or unique.
 """
 
@@ -34,7 +35,7 @@ BLOCK = 128
 SHARD = 8192  # slots
 CHUNK = 4096  # consecutive documents summed in one task
 SEED = 1
-_LARGEST_DRAW = 10 ** 9  # what the random generator can draw from
+DRAWS = 64  # draws of a shard and source worked on at a time
 _WORD = re.compile(r"[^ \t-\r]+")
 
 
@@ -53,46 +54,38 @@ def targets(sizes: list[int], weights: list[float], share: float = SHARE, most:
     return owed.tolist()
 
 
-def split_draw(owed: np.ndarray, first: int, seed: tuple[int, ...]) -> np.ndarray:
-    """How many of each source's slots fall into the first ``first`` of all owed ones."""
-    total = int(owed.sum())
-    if total < _LARGEST_DRAW:
-        return np.random.default_rng(seed).multivariate_hypergeometric(owed, first, method="marginals")
-    part = np.array([int(o) * first // total for o in owed])  # so many slots that chance hardly shows
-    room = np.flatnonzero(part < owed)
-    part[room[:first - int(part.sum())]] += 1
-    return part
-
-
-def shard_draw(owed: np.ndarray, shards: int, shard: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of each source in one shard, and in all shards before it."""
-    low, high, before = 0, shards, np.zeros(len(owed), np.int64)
-    while high - low > 1:
-        middle = (low + high) // 2
-        left = split_draw(owed, (middle - low) * size, (SEED, low, high))
-        if shard < middle:
-            high, owed = middle, left
-        else:
-            low, owed, before = middle, owed - left, before + left
-    return owed, before
-
-
-def permuted(index: np.ndarray, size: int, seed: int) -> np.ndarray:
-    """A pseudorandom permutation of 0 to ``size - 1``: a Feistel network, repeated until inside."""
-    half = np.uint64(max(int(size - 1).bit_length() + 1, 2) // 2)
+def shard_draw(owed: np.ndarray, shard: int, size: int = SHARD) -> np.ndarray:
+    """How many of a shard's slots each source gets, drawn in proportion to what it is owed."""
+    return np.random.default_rng((SEED, shard)).multinomial(size, owed / owed.sum())
+
+
+def permuted(index: np.ndarray, size: np.ndarray | int, seed: np.ndarray | int) -> np.ndarray:
+    """The place of ``index`` in a pseudorandom permutation of 0 to ``size - 1``, one for each ``seed``.
+
+    A Feistel network, repeated until the place lies inside.
+    """
+    out, size, seed = (np.array(a, np.uint64) for a in np.broadcast_arrays(index, size, seed))
+    bits = np.frexp((size - np.uint64(1)).astype(float))[1]
+    half = (np.maximum(bits + 1, 2) // 2).astype(np.uint64)
     mask = (np.uint64(1) << half) - np.uint64(1)
-    out = index.astype(np.uint64)
     todo = np.arange(len(out))
     while len(todo):
-        left, right = out[todo] >> half, out[todo] & mask
+        h, m = half[todo], mask[todo]
+        left, right = out[todo] >> h, out[todo] & m
         for turn in range(4):
-            key = mix(np.array([seed * 4 + turn], np.uint64))
-            left, right = right, left ^ (mix(right * np.uint64(0x9E3779B97F4A7C15) + key) & mask)
-        out[todo] = (left << half) | right
-        todo = todo[out[todo] >= size]
+            key = mix(seed[todo] * np.uint64(4) + np.uint64(turn))
+            left, right = right, left ^ (mix(right * np.uint64(0x9E3779B97F4A7C15) + key) & m)
+        out[todo] = (left << h) | right
+        todo = todo[out[todo] >= size[todo]]
     return out.astype(np.int64)
 
 
+def block_of(number: np.ndarray, turn: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The block that a source's slot ``turn`` takes; each run through all blocks has its own order."""
+    size = blocks[number]
+    return permuted(turn % size, size, (SEED << 40) + (number << 8) + turn // size)
+
+
 def sized_documents(docs: DataFrame) -> DataFrame:
     """``__row, doc_id, source, digest, size`` per row; ``size`` is the number of words, 0 for a null text."""
     kept = ["__row", "doc_id", "source", "digest"]
@@ -109,30 +102,56 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 
 def _slots(owed: list[int], blocks: list[int], spark) -> DataFrame:
     """``number, block, shard, slot``: which block of which source fills each slot."""
-    total = sum(owed)
-    shards = max(-(-total // SHARD), 1)
-    # The last shard may be short: it is filled up with slots of no source.
-    padded = np.array([*owed, shards * SHARD - total], np.int64)
+    owed, blocks = np.array(owed, np.int64), np.array(blocks, np.int64)
+    total = int(owed.sum())
+    shards = -(-total // SHARD)
+    kind = "number int, block bigint, shard bigint, slot bigint"
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.column("id").to_pylist():
-                counts, before = shard_draw(padded, shards, shard, SHARD)
-                counts, found = counts[:-1], []
-                for number, (count, start) in enumerate(zip(counts, before, strict=False)):
-                    slot = np.arange(start, start + count)
-                    epoch = slot // max(blocks[number], 1)
-                    for e in np.unique(epoch):
-                        inside = slot[epoch == e] % blocks[number]
-                        found.append(permuted(inside, blocks[number], (SEED << 40) + (number << 8) + int(e)))
-                order = np.random.default_rng((SEED, shard, 1)).permutation(int(counts.sum()))
+                counts = shard_draw(owed, shard, min(SHARD, total - shard * SHARD))
+                used = np.flatnonzero(counts)
                 yield pa.record_batch({
-                    "number": pa.array(np.repeat(np.arange(len(counts)), counts), pa.int32()),
-                    "block": pa.array(np.concatenate([*found, np.zeros(0, np.int64)]), pa.int64()),
-                    "shard": pa.array(np.full(len(order), shard), pa.int64()),
-                    "slot": pa.array(order, pa.int64())})
+                    "number": pa.array(used, pa.int32()), "shard": pa.array(np.full(len(used), shard), pa.int64()),
+                    "n": pa.array(counts[used], pa.int64()),
+                    "before": pa.array((np.cumsum(counts) - counts)[used], pa.int64())})
+
+    def slots(number: np.ndarray, turn: np.ndarray, shard: np.ndarray, slot: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"number": pa.array(number, pa.int32()), "block": pa.array(block_of(number, turn, blocks)),
+                                "shard": pa.array(shard, pa.int64()), "slot": pa.array(slot, pa.int64())})
 
-    return spark.range(shards).mapInArrow(apply, "number int, block bigint, shard bigint, slot bigint")
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, DRAWS):
+                number, shard, n, before, first = (
+                    batch.column(c).slice(start, DRAWS).to_numpy().astype(np.int64)
+                    for c in ("number", "shard", "n", "before", "first"))
+                n = np.clip(owed[number] - first, 0, n)
+                row = np.repeat(np.arange(len(n)), n)
+                inside = np.arange(len(row)) - (np.cumsum(n) - n)[row]
+                yield slots(number[row], first[row] + inside, shard[row],
+                            permuted(before[row] + inside, SHARD, (SEED << 41) + shard[row]))
+
+    drawn = reliable_checkpoint(spark.range(shards).mapInArrow(draw, "number int, shard bigint, n bigint, before bigint"))
+    got = np.zeros(len(owed), np.int64)
+    for row in drawn.groupBy("number").agg(F.sum("n").alias("n")).collect():
+        got[row["number"]] = min(row["n"], owed[row["number"]])
+    missing = owed - got
+    ends, left = np.cumsum(missing), int(missing.sum())
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.column("id").to_pylist():
+                slot = np.arange(min(SHARD, left - shard * SHARD))
+                which = permuted(shard * SHARD + slot, left, SEED << 42)
+                number = np.searchsorted(ends, which, side="right")
+                yield slots(number, got[number] + which - (ends - missing)[number],
+                            np.full(len(slot), shards + shard), slot)
+
+    placed = running_sum(drawn, ["number"], "shard", "n", "first", inclusive=False, chunk=CHUNK)
+    return placed.select("number", "shard", "n", "before", "first").mapInArrow(fill, kind).unionByName(
+        spark.range(-(-left // SHARD)).mapInArrow(close, kind))
 
 
 def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE

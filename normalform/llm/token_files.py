@@ -127,6 +127,10 @@ def _id_type(size: int) -> str:
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None) -> None:
     """Encode all documents and write them to ``folder`` in ascending ``doc_id`` order, null last.
 
+    Rows that share an id, or have none, follow each other by a hash of their
+    token ids, so their places do not depend on how the rows arrive, and many
+    such rows spread over several files.
+
     The ids are first written beside the result, since the code needs all
     counts before it can encode anything.  Counts are one row per id.
     """
@@ -158,7 +162,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
             found = [(np.frombuffer(ids, kind)) for ids in batch.column("ids").to_pylist()]
             streams = [code.encode(ids) for ids in found]
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n_tokens": pa.array(list(map(len, found)), pa.int64()),
+                "doc_id": batch.column("doc_id"), "digest": batch.column("digest"),
+                "n_tokens": pa.array(list(map(len, found)), pa.int64()),
                 "bits": pa.array([s[0] for s in streams], pa.binary()),
                 "blocks": pa.array([s[1] for s in streams], pa.list_(pa.int64()))})
 
@@ -171,11 +176,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
             yield (batch.append_column("part", pa.array(np.full(len(ends), part), pa.int32()))
                    .append_column("start_in_part", pa.array(starts, pa.int64())))
 
-    fields = "doc_id bigint, n_tokens bigint, bits binary, blocks array<bigint>"
-    by_id = F.col("doc_id").asc_nulls_last()
+    fields = "doc_id bigint, digest bigint, n_tokens bigint, bits binary, blocks array<bigint>"
+    by_id = [F.col("doc_id").asc_nulls_last(), F.col("digest")]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (written.mapInArrow(encode, fields).repartitionByRange(parts, by_id).sortWithinPartitions(by_id)
-     .mapInArrow(place, f"{fields}, part int, start_in_part bigint")
+    (written.withColumn("digest", F.xxhash64("ids")).mapInArrow(encode, fields)
+     .repartitionByRange(parts, *by_id).sortWithinPartitions(*by_id)
+     .mapInArrow(place, f"{fields}, part int, start_in_part bigint").drop("digest")
      .write.option("compression", "uncompressed").parquet(f"{folder}/documents"))
 
 

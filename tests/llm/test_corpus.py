@@ -47,6 +47,19 @@ def test_token_files_read_back(spark):
         start += len(ids)
 
 
+def test_places_of_equal_ids_are_fixed(spark):
+    # Made-up documents: many rows share an id or have none.
+    docs = spark.createDataFrame([([None, 5, 6][i % 3], f"text {i % 50} " * (i % 7)) for i in range(200)],
+                                 "doc_id long, text string")
+    once = sorted(token_files.token_file_round_trip(docs).collect(), key=str)
+    again = sorted(token_files.token_file_round_trip(docs.orderBy("text").repartition(5)).collect(), key=str)
+    assert once == again
+    place = 0
+    for row in sorted(once, key=lambda r: r.start):
+        assert row.start == place
+        place += row.n_tokens
+
+
 def test_mix_meets_its_targets(spark):
     docs = corpus(spark)
     source = {r.doc_id: r.source for r in docs.collect()}
@@ -78,14 +91,28 @@ def test_mix_of_missing_and_repeated_ids(spark):
     assert {r.doc_id for r in mixed} >= {None, 7}
 
 
-def test_shards_add_up():
-    owed = np.array([700, 60, 0, 264])
-    parts = [mixing.shard_draw(owed, 16, k, 64) for k in range(16)]
-    assert sum(p[0] for p in parts).tolist() == owed.tolist()
-    assert all(p[0].sum() == 64 for p in parts)
-    assert parts[9][1].tolist() == sum(p[0] for p in parts[:9]).tolist()
-    huge = np.array([3 * 10 ** 12, 10 ** 12 + 1])
-    assert mixing.split_draw(huge, 10 ** 12, (1,)).sum() == 10 ** 12
+def test_every_slot_owed_is_filled_once(spark):
+    owed, blocks = [30000, 0, 700, 9001], [16000, 0, 700, 4600]
+    rows = mixing._slots(owed, blocks, spark).collect()
+    assert len({(r.shard, r.slot) for r in rows}) == len(rows) == sum(owed)
+    used = defaultdict(lambda: defaultdict(int))
+    for r in rows:
+        used[r.number][r.block] += 1
+    for k, (slots, size) in enumerate(zip(owed, blocks, strict=True)):
+        assert sum(used[k].values()) == slots and set(used[k]) <= set(range(size))
+        assert all(slots // size <= used[k][b] <= -(-slots // size) for b in range(size))
+    assert mixing._slots([0, 0], [0, 0], spark).count() == 0
+
+
+def test_draws_of_a_very_large_mix():
+    # 4 * 10 ** 12 slots are planned; only a few shards of them are drawn.
+    owed = np.array([3 * 10 ** 12, 0, 10 ** 12 + 1])
+    drawn = np.array([mixing.shard_draw(owed, shard) for shard in range(10 ** 8, 10 ** 8 + 50)])
+    assert (drawn.sum(axis=1) == mixing.SHARD).all() and drawn[:, 1].sum() == 0
+    assert abs(drawn[:, 0].mean() / mixing.SHARD - 0.75) < 0.005 and len(set(drawn[:, 0])) > 20
+    turn = np.arange(5000) + 2 * 10 ** 12 - 2500
+    found = mixing.block_of(np.zeros(5000, int), turn, np.array([2 * 10 ** 12]))
+    assert found.min() >= 0 and found.max() < 2 * 10 ** 12 and len(set(found)) == 5000
 
 
 def test_packing_places_every_id_once(spark):
