@@ -12,8 +12,10 @@ Documents with equal sets are merged first, so copies cost nothing later.  A
 table's members are not compared in pairs: each is compared with the table's
 first member, which brings most groups together.  Where the other members of a
 table are still apart, they are compared if they share a shingle rare enough
-that similar sets must have one in common.  Every link is confirmed on the full
-shingle sets.
+that similar sets must have one in common.  First each is compared with one
+member of another component for each such shingle, up to ``ROUNDS`` times while
+this finds links; only what is still apart then is compared pair by pair.  Every
+link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ SHINGLE = 5
 PERCENT = 75
 WIDTH = 4
 KEYS = 18
+ROUNDS = 3
 _HASHES = 2 * KEYS * WIDTH
 _ROWS = 4096
 
@@ -151,26 +154,50 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= PERCENT * (F.col("total") - F.col("common"))).select("src", "dst")
 
 
-def rare_pairs(rest: DataFrame) -> DataFrame:
-    """``src, dst`` of different components that can be similar, from ``doc_id, component, shingles``.
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """``shingle, doc_id, n, place``: the shingles that a similar set can share as its rarest one.
 
     Put all sets in one order, frequent shingles first.  Two sets share no more
     shingles than the place of their rarest common one says, in either set.  So
     text that many documents share pairs only those that it nearly fills.
+    ``n`` is the size of the document's set.
     """
-    sized = rest.select("doc_id", "component", F.size("shingles").alias("n"))
-    each = rest.select("doc_id", F.explode("shingles").alias("shingle"))
+    each = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
     order = Window.partitionBy("doc_id").orderBy(F.desc("uses"), "shingle")
-    late = (each.join(shared, "shingle").withColumn("place", F.row_number().over(order)).drop("uses")
-            .join(sized, "doc_id").where(100 * F.col("place") >= PERCENT * F.col("n")))
-    late = reliable_checkpoint(late)
-    small = late.where((100 + PERCENT) * F.col("place") >= 2 * PERCENT * F.col("n")).select(
+    return (each.join(shared, "shingle").withColumn("place", F.row_number().over(order))
+            .where(100 * F.col("place") >= PERCENT * F.col("n")).select("shingle", "doc_id", "n", "place"))
+
+
+def _possible(both: DataFrame) -> DataFrame:
+    """``src, dst``: the pairs of different components that share enough by the places of their shingle."""
+    enough = (100 + PERCENT) * F.least("at", "place") >= PERCENT * (F.col("m") + F.col("n"))
+    return both.where(F.col("component") != F.col("c")).where(enough).select(
+        F.greatest("src", "doc_id").alias("src"), F.least("src", "doc_id").alias("dst")).distinct()
+
+
+def some_pairs(rare: DataFrame, turn: int) -> DataFrame:
+    """``src, dst``: every document with one of another component for each shingle, another one each ``turn``."""
+    chosen = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("h"), F.col("doc_id").alias("src"),
+                            F.col("component").alias("c"), F.col("n").alias("m"), F.col("place").alias("at")))
+    return _possible(rare.join(rare.groupBy("shingle").agg(chosen.alias("one")), "shingle")
+                     .select("doc_id", "component", "n", "place", "one.*"))
+
+
+def all_pairs(rare: DataFrame) -> DataFrame:
+    """``src, dst`` of different components that can be similar."""
+    small = rare.where((100 + PERCENT) * F.col("place") >= 2 * PERCENT * F.col("n")).select(
         "shingle", F.col("doc_id").alias("src"), F.col("component").alias("c"), F.col("n").alias("m"),
         F.col("place").alias("at"))
-    enough = (100 + PERCENT) * F.least("at", "place") >= PERCENT * (F.col("m") + F.col("n"))
-    both = small.join(late, "shingle").where("component <> c and m <= n").where(enough)
-    return both.select(F.greatest("src", "doc_id").alias("src"), F.least("src", "doc_id").alias("dst")).distinct()
+    return _possible(small.join(rare, "shingle").where("m <= n"))
+
+
+def _still_apart(rare: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rare`` with each document's component, without the shingles that lie inside one component."""
+    placed = rare.drop("component").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    apart = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return reliable_checkpoint(placed.join(apart.where("low < high").select("shingle"), "shingle"))
 
 
 def linked_groups(docs: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -188,9 +215,17 @@ def linked_groups(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     others = reliable_checkpoint(others)
     apart = (others.groupBy("table_key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("table_key"))
-    rest = others.join(apart, "table_key").select("doc_id", "component").distinct()
+    rest = others.join(apart, "table_key").select("doc_id").distinct()
     rest = reliable_checkpoint(rest.join(sets, "doc_id"))
-    more = reliable_checkpoint(confirmed(rare_pairs(rest), rest.select("doc_id", "shingles")))
+    rare = _still_apart(rare_shingles(rest), groups)
+    for turn in range(ROUNDS):
+        more = reliable_checkpoint(confirmed(some_pairs(rare, turn), rest))
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        groups = connected_components(links)
+        rare = _still_apart(rare, groups)
+    more = reliable_checkpoint(confirmed(all_pairs(rare), rest))
     return groups if more.isEmpty() else connected_components(links.unionByName(more))
 
 
