@@ -102,3 +102,30 @@ WITH {_D},
 c AS (SELECT movie_id, count(*) AS n FROM d WHERE movie_id IS NOT NULL GROUP BY 1)
 SELECT movie_id, n AS rentals_estimate FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
 """
+
+RENTER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, date_trunc('month', rental_date)::DATE AS month
+           FROM rentals WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS cohort FROM m GROUP BY 1),
+size AS (SELECT cohort, count(*) AS renters FROM f GROUP BY 1)
+SELECT f.cohort, CAST(date_diff('month', f.cohort, m.month) AS INTEGER) AS months_since,
+       any_value(size.renters) AS renters, count(DISTINCT m.customer_id) AS active
+FROM m JOIN f ON m.customer_id = f.customer_id JOIN size ON size.cohort = f.cohort
+GROUP BY 1, 2
+"""
+
+RENTAL_RETURN_CURVE_SQL = f"""
+WITH {CATALOG_CTES}, {_D},
+k AS (SELECT movie_id, return_date IS NOT NULL AND return_date <= DATE '2025-12-31' AS back,
+             date_diff('day', rental_date, CASE WHEN return_date <= DATE '2025-12-31' THEN return_date
+                                                ELSE DATE '2025-12-31' END) AS days
+      FROM d WHERE rental_date <= DATE '2025-12-31' AND (return_date IS NULL OR return_date >= rental_date)),
+g AS (SELECT g.name AS genre, k.days, k.back
+      FROM k JOIN movie_genres mg ON k.movie_id = mg.movie_id JOIN genres g ON g.genre_id = mg.genre_id),
+r AS (SELECT genre, days, count(*) AS returned FROM g WHERE back GROUP BY 1, 2),
+a AS (SELECT r.genre, r.days, r.returned, count(*) AS at_risk
+      FROM r JOIN g ON g.genre = r.genre AND g.days >= r.days GROUP BY 1, 2, 3)
+SELECT genre, CAST(days AS INTEGER) AS days, at_risk, returned,
+       product(1 - returned / at_risk) OVER (PARTITION BY genre ORDER BY days) AS still_out
+FROM a
+"""

@@ -79,26 +79,27 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return raw.where(_row_fails(raw)).distinct()
 
 
-def movie_entity(raw: DataFrame) -> DataFrame:
+def movie_entity(raw: DataFrame, prefer: tuple[str, ...] = ()) -> DataFrame:
     """The typed ``movies`` table: one row per movie id from titled, valid rows.
 
     When several rows share an id, the first by title, year, rating,
     runtime_minutes, release_date (ascending, NULLs last) is kept.  The choice
     is a grouped ``min`` over a struct, so it combines map-side and a movie
-    listed many times never lands in one task whole.
+    listed many times never lands in one task whole.  The columns in ``prefer``
+    count before the others and stay in the result.
     """
     typed = (raw.where(F.col("title").isNotNull() & ~_row_fails(raw))
-             .select(int32_or_null("movie_id").alias("movie_id"),
+             .select(int32_or_null("movie_id").alias("movie_id"), *prefer,
                      F.col("title"),
                      int32_or_null("year").alias("year"),
                      F.col("rating"),
                      F.col("runtime").alias("runtime_minutes"),
                      strict_date_or_null("released").alias("release_date")))
     order = []
-    for c in ["title", "year", "rating", "runtime_minutes", "release_date"]:
+    for c in [*prefer, "title", "year", "rating", "runtime_minutes", "release_date"]:
         order += [F.col(c).isNull(), F.col(c).alias(c)]
     best = typed.groupBy("movie_id").agg(F.min(F.struct(*order)).alias("b"))
-    return best.select("movie_id", "b.title", "b.year", "b.rating",
+    return best.select("movie_id", *(f"b.{c}" for c in prefer), "b.title", "b.year", "b.rating",
                        "b.runtime_minutes", "b.release_date")
 
 

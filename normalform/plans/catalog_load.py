@@ -30,10 +30,10 @@ PRIMARY_KEYS = {"movies": ["movie_id"], "genres": ["genre_id"], "directors": ["d
                 "movie_genres": ["movie_id", "genre_id"], "movie_directors": ["movie_id", "director_id"]}
 
 
-def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
+def key_violations(tables: dict[str, DataFrame], keys: dict[str, list[str]] = PRIMARY_KEYS) -> DataFrame:
     """(table_name, problem) for every repeated or NULL primary key, all tables in one job."""
     found = None
-    for name, cols in PRIMARY_KEYS.items():
+    for name, cols in keys.items():
         counted = tables[name].groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
         null_key = F.lit(False)
         for c in cols:

@@ -8,7 +8,7 @@ to them: one line per rental group with the movie's genres in one string.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normalform.functions.lists import repeat_each
@@ -39,6 +39,18 @@ def renter_violations(renters: DataFrame) -> DataFrame:
     return name_null.unionByName(too_long)
 
 
+def _fits_customers() -> Column:
+    ok = F.col("customer_name").isNotNull()
+    for c, n in CUSTOMER_LIMITS.items():
+        ok = ok & ~breaks_length(c, n)
+    return ok
+
+
+def rejected_renters(renters: DataFrame) -> DataFrame:
+    """Renter rows that :func:`renter_load` leaves out."""
+    return renters.where(~_fits_customers())
+
+
 def renter_load(renters: DataFrame) -> DataFrame:
     """The ``customers`` table: renters that fit its limits, text as stored.
 
@@ -46,10 +58,7 @@ def renter_load(renters: DataFrame) -> DataFrame:
     are cut off; any other over-long value, or a NULL name, quarantines the
     row (see :func:`renter_violations`).
     """
-    ok = F.col("customer_name").isNotNull()
-    for c, n in CUSTOMER_LIMITS.items():
-        ok = ok & ~breaks_length(c, n)
-    return renters.where(ok).select(
+    return renters.where(_fits_customers()).select(
         "customer_id",
         fit_length("customer_name", CUSTOMER_LIMITS["customer_name"]).alias("customer_name"),
         fit_length("gender", CUSTOMER_LIMITS["gender"]).alias("gender"),

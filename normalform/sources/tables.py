@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -22,10 +23,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_together(spark: SparkSession, outputs: dict[str, DataFrame], folder: str,
-                   buckets: str | None = None) -> dict[str, DataFrame]:
+                   buckets: str | None = None,
+                   before_commit: Callable[[dict[str, DataFrame], str], None] | None = None) -> dict[str, DataFrame]:
     """Write several tables under ``folder`` and mark them committed together.
 
     Tables with a column named ``buckets`` get a folder for each of its values.
+    ``before_commit`` gets the written tables and their folder before they are
+    marked; if it raises an error, nothing is committed.
 
     Every attempt writes to its own folder, and a marker written last names the
     attempt that counts.  A run that stopped halfway therefore leaves nothing
@@ -45,6 +49,9 @@ def write_together(spark: SparkSession, outputs: dict[str, DataFrame], folder: s
         # The tables are independent jobs; submitting them together lets them share the cluster.
         with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
             list(pool.map(write, outputs.items()))
+        if before_commit:
+            before_commit(_read_attempt(spark, f"{folder}/{attempt}", {n: df.schema for n, df in outputs.items()}),
+                          f"{folder}/{attempt}")
         spark.createDataFrame([(attempt,)], _MARKER).coalesce(1).write.json(f"{folder}/_committed/{attempt}")
     return read_committed(spark, folder, {name: df.schema for name, df in outputs.items()})
 
@@ -65,8 +72,11 @@ def read_committed(spark: SparkSession, folder: str, names: list[str] | dict[str
     attempt = _attempt(spark, folder)
     if attempt is None:
         raise FileNotFoundError(f"no committed tables in {folder}")
-    schemas = names if isinstance(names, dict) else dict.fromkeys(names)
-    return {n: (spark.read.schema(schema) if schema else spark.read).parquet(f"{folder}/{attempt}/{n}")
+    return _read_attempt(spark, f"{folder}/{attempt}", names if isinstance(names, dict) else dict.fromkeys(names))
+
+
+def _read_attempt(spark: SparkSession, folder: str, schemas: dict[str, StructType | None]) -> dict[str, DataFrame]:
+    return {n: (spark.read.schema(schema) if schema else spark.read).parquet(f"{folder}/{n}")
             for n, schema in schemas.items()}
 
 
