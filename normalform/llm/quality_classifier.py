@@ -32,7 +32,7 @@ PASSES = 3
 RATE, SMOOTH, L1, L2 = 1.0, 1.0, 0.01, 0.01
 SCALE = 10.0
 THRESHOLD = 0.3
-_TOGETHER = 256  # texts whose features are worked out at once
+_TOGETHER = 2 << 20  # bytes of text whose features are worked out at once
 _OTHER = re.compile(r"[^\W\d_]+")
 
 
@@ -84,9 +84,10 @@ class Learner:
 def learn_weights(texts: pa.Array, labels: list[int]) -> np.ndarray:
     """Weights learned from these texts in this order, ``PASSES`` times."""
     rows = []
-    for first in range(0, len(texts), _TOGETHER):
-        found, bounds = features(texts.slice(first, _TOGETHER))
-        for start, end, label in zip(bounds[:-1], bounds[1:], labels[first:first + _TOGETHER], strict=True):
+    labelled = pa.record_batch({"text": texts, "label": pa.array(labels, pa.int32())})
+    for part in slices(iter([labelled]), size=_TOGETHER):
+        found, bounds = features(part.column("text"))
+        for start, end, label in zip(bounds[:-1], bounds[1:], part.column("label").to_pylist(), strict=True):
             at, counts = np.unique(found[start:end], return_counts=True)
             values = np.append(counts * (SCALE / max(end - start, 1)), 1.0)
             rows.append((np.append(at, SIZE).astype(np.int32), values.astype(np.float32), label))
@@ -130,7 +131,7 @@ def score_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(weights)  # SIZE numbers, whatever the data
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=_TOGETHER):
             yield pa.record_batch({"doc_id": batch.column("doc_id"),
                                    "score": pa.array(scores(batch.column("text"), shared.value), pa.float64())})
 
@@ -157,7 +158,8 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [scores(b.column("text"), shared.value) for b in slices(iter([pa.record_batch({"text": texts})]))]
+        parts = [scores(part.column("text"), shared.value)
+                 for part in slices(iter([pa.record_batch({"text": texts})]), size=_TOGETHER)]
         return pa.array(np.concatenate([*parts, np.zeros(0)]), pa.float64())
 
     return docs.where(score("text") >= THRESHOLD)
