@@ -154,3 +154,15 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_dir):
     table, log = applier.read(applier.latest())
     _same(table.drop("bucket"), fd.applied_table(base, batch(*changes)))
     _same(log.select(*fd.LOG_COLUMNS), fd.audit_log(base, batch(*changes)))
+
+
+def _in_parts(spark, odd, tmp_dir, table):
+    """``table`` as a folder of several files, as Spark writes large tables; returns its rows."""
+    rows = spark.read.parquet(f"{odd}/{table}.parquet")
+    rows.repartition(3).write.parquet(f"{tmp_dir}/{table}.parquet")
+    return rows
+
+
+def test_feed_dedupe_of_a_table_in_parts(spark, odd, tmp_dir):
+    feed = _in_parts(spark, odd, tmp_dir, "customer_feed")
+    _same(fs.customer_feed_dedupe(spark, tmp_dir), feed.dropDuplicates(["seq"]))
