@@ -166,3 +166,9 @@ def _in_parts(spark, odd, tmp_dir, table):
 def test_feed_dedupe_of_a_table_in_parts(spark, odd, tmp_dir):
     feed = _in_parts(spark, odd, tmp_dir, "customer_feed")
     _same(fs.customer_feed_dedupe(spark, tmp_dir), feed.dropDuplicates(["seq"]))
+
+
+def test_sessions_of_a_table_in_parts(spark, odd, tmp_dir):
+    rentals = _in_parts(spark, odd, tmp_dir, "rentals")
+    _same(rs.rental_sessions(spark, tmp_dir), rs._session_aggregate(distinct_rentals(rentals)).select(
+        "customer_id", "session_start", "session_end", "rentals", "movies"))
