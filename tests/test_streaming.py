@@ -172,3 +172,8 @@ def test_sessions_of_a_table_in_parts(spark, odd, tmp_dir):
     rentals = _in_parts(spark, odd, tmp_dir, "rentals")
     _same(rs.rental_sessions(spark, tmp_dir), rs._session_aggregate(distinct_rentals(rentals)).select(
         "customer_id", "session_start", "session_end", "rentals", "movies"))
+
+
+def test_rental_dedupe_of_a_table_in_parts(spark, odd, tmp_dir):
+    rentals = _in_parts(spark, odd, tmp_dir, "rentals")
+    _same(rs.rental_stream_dedupe(spark, tmp_dir), distinct_rentals(rentals))
