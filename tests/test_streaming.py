@@ -177,3 +177,8 @@ def test_sessions_of_a_table_in_parts(spark, odd, tmp_dir):
 def test_rental_dedupe_of_a_table_in_parts(spark, odd, tmp_dir):
     rentals = _in_parts(spark, odd, tmp_dir, "rentals")
     _same(rs.rental_stream_dedupe(spark, tmp_dir), distinct_rentals(rentals))
+
+
+def test_daily_counts_of_a_table_in_parts(spark, odd, tmp_dir):
+    rentals = _in_parts(spark, odd, tmp_dir, "rentals")
+    _same(rs.rental_stream_daily_counts(spark, tmp_dir), rs.daily_counts_batch(distinct_rentals(rentals)))
