@@ -182,3 +182,8 @@ def test_rental_dedupe_of_a_table_in_parts(spark, odd, tmp_dir):
 def test_daily_counts_of_a_table_in_parts(spark, odd, tmp_dir):
     rentals = _in_parts(spark, odd, tmp_dir, "rentals")
     _same(rs.rental_stream_daily_counts(spark, tmp_dir), rs.daily_counts_batch(distinct_rentals(rentals)))
+
+
+def test_upload_import_of_a_table_in_parts(spark, odd, tmp_dir):
+    lines = _in_parts(spark, odd, tmp_dir, "upload_lines")
+    _same(us.upload_import_incremental(spark, tmp_dir), import_uploads(spark, lines, f"{tmp_dir}/batch"))
