@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from normalform.session import scratch_dir
-
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from normalform.session import scratch_dir, shuffles_deleted
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -16,10 +14,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     one step at a time.
     """
     spark = df.sparkSession
-    out, before = scratch_dir(spark, name), spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
-    try:
+    out = scratch_dir(spark, name)
+    with shuffles_deleted(spark):
         df.write.parquet(out)
-    finally:
-        spark.conf.set(_CLEANUP, before)
     return spark.read.parquet(out)

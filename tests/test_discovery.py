@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
 import unicodedata
 from collections import Counter, defaultdict
+from glob import glob
 from itertools import combinations
 
 import numpy as np
@@ -41,6 +43,18 @@ def test_dependencies_equal_a_search_over_all_sets(spark):
     assert dependencies(frame.limit(0)).count() == 0
 
 
+def test_dependencies_leave_no_shuffle_files(spark):
+    local = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")
+
+    def shuffles():
+        return {os.path.basename(f).split("_")[1] for f in glob(f"{local}/**/blockmgr-*/*/shuffle_*", recursive=True)}
+
+    frame = spark.range(300).selectExpr("id", "id % 7 a", "id % 5 b", "(id % 7) * (id % 5) c").repartition(3)
+    before = shuffles()
+    dependencies(frame)
+    assert len(shuffles() - before) <= 3  # of the rows themselves: dealt out, made distinct and counted
+
+
 def plain_format(value, coarse):
     out = "".join("a" if unicodedata.category(c)[0] in "LM" else "9" if c in "0123456789" else c for c in value)
     out = re.sub("a( a)+", "a", re.sub("a+", "a", out))
