@@ -29,6 +29,11 @@ def test_distinct_renters_estimate(spark, medium):
         assert abs(est[m] - n) <= (1 if n < 20 else 0.05 * n), (m, n, est[m])
 
 
+def test_sketches_of_small_movies_are_small_and_nearly_exact(spark):
+    rentals = spark.range(20_000).selectExpr("id % 20 AS movie_id", "id * 7 AS customer_id")
+    assert all(abs(r.renters_estimate - 1000) <= 1 for r in an.distinct_renters_approx(rentals).collect())
+
+
 def test_duration_quantiles_within_rank_error(spark, medium):
     t = RentalTables.from_folder(spark, medium, renters=False)
     got = {r.genre: r for r in an.rental_duration_quantiles(t.rental_events, t.movie_genres, t.genres).collect()}
