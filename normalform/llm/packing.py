@@ -27,6 +27,8 @@ from normalform.llm.words import slices
 TIERS = (256, 512, 1024, 2048)
 END = 1
 STEP_TOKENS = 1 << 16
+REMEMBERED = 200_000  # words whose ids a task keeps
+_TOGETHER = 2 << 20  # bytes of text encoded at once
 
 Piece = tuple[int, int, int]  # row, first token, tokens
 
@@ -86,7 +88,7 @@ def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = step = TaskContext.get().partitionId() << 32
         for batch in slices(batches):
-            ids, bounds = append_id(*encoder(path).encode(batch.column("text")), END)
+            ids, bounds = append_id(*encoder(path, REMEMBERED).encode_in_parts(batch.column("text"), _TOGETHER), END)
             sequences = pack(np.diff(bounds))
             steps = balanced_steps([sum(p[2] for p in s) for s in sequences])
             pieces = np.array([(*p, k) for k, s in enumerate(sequences) for p in s], np.int64).reshape(-1, 4)

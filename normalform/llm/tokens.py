@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from normalform.llm.words import split_words
+from normalform.llm.words import slices, split_words
 
 VOCABULARY = "word_bpe_49k.json"
 REMEMBERED = 1_000_000
@@ -30,9 +30,10 @@ def default_tokenizer() -> str:
 
 
 class WordEncoder:
-    """Token ids of whole texts.  Remembers up to ``REMEMBERED`` words, then starts afresh."""
+    """Token ids of whole texts.  Remembers up to about ``remembered`` words, then starts afresh."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.size = self.tokenizer.get_vocab_size()
@@ -71,7 +72,7 @@ class WordEncoder:
             found = self._plain([t or "" for t in texts.to_pylist()])
             bounds = np.cumsum([0, *map(len, found)])
             return np.fromiter((i for x in found for i in x), np.uint32, bounds[-1]), bounds
-        if len(self.slots) > REMEMBERED:
+        if len(self.slots) > self.remembered:
             self._forget()
         words = split_words(texts)
         parts = pc.extract_regex(words.distinct, _PLAIN)
@@ -84,6 +85,12 @@ class WordEncoder:
         ids, ends = _gather(ids, ends[:-1][words.codes], np.diff(ends)[words.codes])
         return ids, ends[words.bounds]
 
+    def encode_in_parts(self, texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same as ``encode``, but only about ``size`` bytes of text are worked on at a time."""
+        found = [self.encode(part.column("text")) for part in slices(iter([pa.record_batch({"text": texts})]), size=size)]
+        lengths = np.concatenate([np.zeros(1, np.int64), *(np.diff(bounds) for _, bounds in found)])
+        return np.concatenate([np.zeros(0, np.uint32), *(ids for ids, _ in found)]), np.cumsum(lengths)
+
 
 def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs of ``values`` that begin at ``starts``, one after another, and their bounds."""
@@ -92,9 +99,9 @@ def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tupl
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> WordEncoder:
     """The encoder for a tokenizer file, one per Python process."""
-    return WordEncoder(path)
+    return WordEncoder(path, remembered)
 
 
 def append_id(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:

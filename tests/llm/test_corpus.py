@@ -11,7 +11,7 @@ import pyarrow as pa
 import corpus_pipeline
 from normalform.llm import mixing, packing, quality_classifier, token_files
 from normalform.llm.labels import labelled_sample
-from normalform.llm.tokens import default_tokenizer, encoder
+from normalform.llm.tokens import WordEncoder, default_tokenizer, encoder
 
 FIELDS = "doc_id bigint, text string, lang string, source string, n_chars bigint, number string"
 
@@ -115,6 +115,14 @@ def test_draws_of_a_very_large_mix():
     assert found.min() >= 0 and found.max() < 2 * 10 ** 12 and len(set(found)) == 5000
 
 
+def test_encoding_in_parts_changes_nothing():
+    # Made-up words, so that the encoder forgets some between the parts.
+    texts = pa.array([" ".join(f"w{k * n}x" for k in range(n)) for n in range(40)] + [None, ""])
+    whole = WordEncoder(default_tokenizer()).encode(texts)
+    parts = WordEncoder(default_tokenizer(), 50).encode_in_parts(texts, 500)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, parts, strict=True))
+
+
 def test_packing_places_every_id_once(spark):
     docs = corpus(spark)
     sequences, pieces = defaultdict(list), defaultdict(list)
