@@ -41,22 +41,28 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False, files: int |
     """Write ``df`` as CSV files, each starting with the header line.
 
     Lines are formatted with built-in expressions (see :func:`csv_field`;
-    dates as ``yyyy-mm-dd``) and spread over ``files`` buckets by a hash of
-    the row; every bucket is written as its own folder ``path/part=<n>``
-    whose file begins with the header.  ``single_file=True`` writes one bucket.
+    dates as ``yyyy-mm-dd``).  Every partition is written where it lies, as one
+    file, so the lines are not shuffled; one more file holds the header alone,
+    for a table without rows.  ``files`` deals the rows to that many partitions
+    first, and ``single_file=True`` writes just one file.
     """
     spark = df.sparkSession
-    n = 1 if single_file else (files or int(spark.conf.get("spark.sql.shuffle.partitions")))
     header = ",".join(
         c if not any(ch in c for ch in ',"\r\n') and c.strip(" ") == c and c
         else '"' + c.replace('"', '""') + '"' for c in df.columns)
     line = F.concat_ws(",", *[csv_field(F.col(f"`{c}`")) for c in df.columns])
-    body = df.select(F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(n)).alias("part"),
-                     F.lit(1).alias("__order"), line.alias("value"))
-    heads = spark.range(n).select(F.col("id").alias("part"), F.lit(0).alias("__order"),
-                                  F.lit(header).alias("value"))
-    lines = body.unionByName(heads).repartition(n, "part").sortWithinPartitions("part", "__order")
-    lines.select("part", "value").write.mode("errorifexists").partitionBy("part").text(path)
+    head = spark.range(0, 1, 1, 1).select(F.lit(header).alias("value"))
+    if single_file:
+        order = F.lit(0).alias("__order")
+        lines = head.select(order, "value").unionByName(df.select(F.lit(1).alias("__order"), line.alias("value")))
+        lines.repartition(1).sortWithinPartitions("__order").select("value").write.mode("errorifexists").text(path)
+        return
+    # The lower 33 bits of this id number the rows of a partition.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    rows = df.repartition(files) if files else df
+    lines = rows.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
+    # Spark writes a file for the first partition even if it is empty, so that one is the header.
+    head.unionByName(lines).write.mode("errorifexists").text(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:

@@ -28,6 +28,21 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_dir):
     assert '"a""b"' in text and ',"",' in text and '" pad "' in text
 
 
+def test_csv_export_writes_partitions_where_they_lie(spark, tmp_dir):
+    export_csv(spark.range(0, 90, 1, 3), f"{tmp_dir}/out")
+    texts = [open(p, encoding="utf-8").read() for p in glob.glob(f"{tmp_dir}/out/**/part-*", recursive=True)]
+    assert sorted(t.count("\n") for t in texts) == [1, 31, 31, 31]
+    assert all(t.startswith("id\n") and t.count("id") == 1 for t in texts)
+
+
+def test_csv_export_of_no_rows_has_a_header(spark, tmp_dir):
+    export_csv(spark.range(0), f"{tmp_dir}/out")
+    assert spark.read.text(f"{tmp_dir}/out").collect() == [("id",)]
+    export_csv(spark.range(0, 9, 1, 3), f"{tmp_dir}/one", single_file=True)
+    (path,) = glob.glob(f"{tmp_dir}/one/part-*")
+    assert open(path, encoding="utf-8").read().split() == ["id", *"012345678"]
+
+
 def test_view_can_be_defined_twice(spark, medium):
     first = publish.rental_report_view(spark, medium).count()
     again = publish.rental_report_view(spark, medium).count()
