@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Small partitions: what a task reads and holds in memory does not grow with the tables.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Rows with long texts go to Python a few at a time.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16777216",
