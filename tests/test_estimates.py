@@ -156,3 +156,10 @@ def test_shared_renters_in_blocks(spark, odd):
     want = Counter(pair for movies in rented.values() for pair in itertools.combinations(sorted(movies), 2))
     got = {(r.a, r.b): r.shared for r in an.shared_renters(rentals, block=3).collect()}
     assert want and got == want
+
+
+def test_highest_scores_keep_the_first_of_equals():
+    scores = np.array([[0.0, 2.0, 1.0, 1.0, 3.0], [1.0, 1.0, 1.0, 1.0, 1.0]])
+    got, places = models._highest(scores, np.tile(np.arange(10, 15), (2, 1)), 3)
+    assert places.tolist() == [[11, 12, 14], [10, 11, 12]]
+    assert got.tolist() == [[2, 1, 3], [1, 1, 1]]
