@@ -27,6 +27,9 @@ _SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "16777216",
 }
 
+# Rows of numbers and short texts that one task may take from a shuffle.
+ROWS_PER_PARTITION = 250_000
+
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -69,6 +72,22 @@ def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_CLEANUP, before)
 
 
+@contextmanager
+def partitions_at_least(spark: SparkSession, n: int) -> Iterator[None]:
+    """Queries run within this block shuffle to at least ``n`` partitions.
+
+    A number that follows the rows keeps what one task reads and holds from
+    growing with the tables; small neighbours are still merged.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(max(n, int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def reliable_checkpoint(df):
     """Checkpoint ``df`` to the shared checkpoint folder (set up on first use) and return it.
 
