@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from normalform.operators.checks import ConstraintViolation, orphans
 from normalform.plans import catalog, catalog_load, rentals
-from normalform.session import reliable_checkpoint, scratch_dir
+from normalform.session import ROWS_PER_PARTITION, partitions_at_least, reliable_checkpoint, scratch_dir
 from normalform.sources.csv_files import export_csv
 from normalform.sources.tables import committed_versions, read_committed, read_table, write_together
 
@@ -52,6 +52,22 @@ def load_database(spark: SparkSession, movie_file: DataFrame, renters: DataFrame
     leaves the last version in place; a run on the same input publishes the same
     rows again.  Returns per table the rows ``loaded`` and ``quarantined``.
     """
+    rows = max(table.count() for table in (movie_file, renters, events))
+    with partitions_at_least(spark, rows // ROWS_PER_PARTITION):
+        written = _publish(spark, movie_file, renters, events, out)
+    counts = []
+    for name, rows in written.items():
+        aside = name.startswith(QUARANTINE)
+        n, none = F.count(F.lit(1)), F.lit(0).cast("bigint")
+        counts.append(rows.agg((none if aside else n).alias("loaded"), (n if aside else none).alias("quarantined"))
+                      .select(F.lit(name.removeprefix(QUARANTINE)).alias("table_name"), "loaded", "quarantined"))
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
+        F.sum("loaded").alias("loaded"), F.sum("quarantined").alias("quarantined"))
+
+
+def _publish(spark: SparkSession, movie_file: DataFrame, renters: DataFrame, events: DataFrame,
+             out: str) -> dict[str, DataFrame]:
+    """The tables of a new version, and the rows set aside for each, written and checked."""
     versions = committed_versions(spark, out, "v")
     before = read_committed(spark, f"{out}/v{versions[-1]}", ["genres", "directors"]) if versions else {}
     customers = rentals.renter_load(renters)
@@ -79,16 +95,8 @@ def load_database(spark: SparkSession, movie_file: DataFrame, renters: DataFrame
         check_references(written)
         export_csv(written[REPORT], f"{folder}/{REPORT}_csv")
 
-    written = write_together(spark, {**tables, **{QUARANTINE + name: rows for name, rows in rejected.items()}},
-                             f"{out}/v{versions[-1] + 1 if versions else 1}", before_commit=check_and_export)
-    counts = []
-    for name, rows in written.items():
-        aside = name.startswith(QUARANTINE)
-        n, none = F.count(F.lit(1)), F.lit(0).cast("bigint")
-        counts.append(rows.agg((none if aside else n).alias("loaded"), (n if aside else none).alias("quarantined"))
-                      .select(F.lit(name.removeprefix(QUARANTINE)).alias("table_name"), "loaded", "quarantined"))
-    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
-        F.sum("loaded").alias("loaded"), F.sum("quarantined").alias("quarantined"))
+    return write_together(spark, {**tables, **{QUARANTINE + name: rows for name, rows in rejected.items()}},
+                          f"{out}/v{versions[-1] + 1 if versions else 1}", before_commit=check_and_export)
 
 
 def rental_database_load(spark: SparkSession, folder: str) -> DataFrame:

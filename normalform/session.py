@@ -74,18 +74,23 @@ def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def partitions_at_least(spark: SparkSession, n: int) -> Iterator[None]:
-    """Queries run within this block shuffle to at least ``n`` partitions.
+    """Queries run within this block read files in, and shuffle to, at least ``n`` partitions.
 
     A number that follows the rows keeps what one task reads and holds from
     growing with the tables; small neighbours are still merged.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(max(n, int(before))))
+    shuffled, read = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
+    before = {key: spark.conf.get(key, None) for key in (shuffled, read)}
+    for key in before:
+        spark.conf.set(key, str(max(n, int(before[key] or spark.conf.get(shuffled)))))
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def reliable_checkpoint(df):

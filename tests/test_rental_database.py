@@ -50,3 +50,12 @@ def test_missing_references_are_found(spark, small, tmp_dir):
     for _, column, parent in db.FOREIGN_KEYS:
         with pytest.raises(ConstraintViolation, match=f"missing_{column}"):
             db.check_references({**tables, parent: tables[parent].limit(0)})
+
+
+def test_partitions_follow_the_rows(spark, small, tmp_dir, monkeypatch):
+    monkeypatch.setattr(db, "ROWS_PER_PARTITION", 100)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    db.load_database(spark, *_inputs(spark, small), tmp_dir)
+    rentals = read_committed(spark, f"{tmp_dir}/v1", ["rentals"])["rentals"]
+    assert len(rentals.inputFiles()) > 2 * int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
