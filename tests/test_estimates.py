@@ -91,6 +91,17 @@ def test_late_return_model_holds_out(spark, medium):
     assert scores.where((F.col("p_late") < 0) | (F.col("p_late") > 1) | F.col("p_late").isNull()).count() == 0
 
 
+def test_features_are_stored_in_partitions_that_follow_the_rows(spark, small, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 100)
+    t = RentalTables.from_folder(spark, small)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        features = models._stored_features(t.rental_events, t.renters, t.movie_genres, t.genres)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert features.rdd.getNumPartitions() == t.rental_events.count() // 100
+
+
 def test_genre_model_micro_f1(spark, medium):
     raw = spark.read.parquet(f"{medium}/movie_file.parquet")
     predicted = models.predict_genres(raw)
