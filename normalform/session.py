@@ -61,6 +61,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder like that of :func:`scratch_dir`, deleted at the end of this block."""
+    path = scratch_dir(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
     """The shuffle files of every query made and run within this block are deleted as soon as it ends."""

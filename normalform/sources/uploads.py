@@ -20,11 +20,14 @@ The header is record 1; table names come from the path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from normalform.functions.text import name_from_path
 from normalform.operators.prefix import running_sum
+from normalform.session import temporary_dir
 
 BOM = "\ufeff"  # byte order mark at the start of a file
 TABLE = "__table"  # the folder of each imported table is named __table=<name>
@@ -210,24 +213,31 @@ def table_path(root: str, table_name: str) -> str:
 def write_tables(recs: DataFrame, imported: DataFrame, root: str) -> None:
     """Write the records of the uploads in ``imported`` as all-text tables under ``root``.
 
-    ``imported`` has ``upload_id, table_name, header, rows``.  Uploads with the
-    same header are written by one job, each to its own table folder, which is
-    replaced if it exists.  Only distinct headers, and the names of tables
-    without rows, reach the driver.
+    ``imported`` has ``upload_id, table_name, header, rows``.  The records are
+    first written to a folder for each header, so they are read once and not
+    once for every header.  Then uploads with the same header are written by one
+    job, each to its own table folder, which is replaced if it exists.  Only
+    distinct headers, and the names of tables without rows, reach the driver.
     """
     spark = recs.sparkSession
-    body = recs.where("record_no > 1").join(imported.select("upload_id", "table_name", "header"), "upload_id")
-
-    def write(header: list[str]) -> None:
-        rows = body.where(F.col("header") == F.array(*map(F.lit, header)))
-        (rows.select(*(F.col("fields")[i].alias(n) for i, n in enumerate(header)), F.col("table_name").alias(TABLE))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(TABLE).parquet(root))
-
-    for row in imported.where("rows > 0").select("header").distinct().collect():
-        write(list(row["header"]))
-    for row in imported.where("rows = 0").select("table_name", "header").collect():
-        spark.createDataFrame([], ", ".join(f"`{n.replace('`', '``')}` string" for n in row["header"])) \
-            .write.mode("overwrite").parquet(table_path(root, row["table_name"]))
+    layout = F.sha2(F.to_json("header"), 256).alias("layout")
+    known = imported.select("upload_id", F.col("table_name").alias(TABLE), layout)
+    targets = imported.select("header", layout, F.when(F.col("rows") == 0, F.col("table_name")).alias("empty"))
+
+    with temporary_dir(spark, "upload_records") as staged:
+        def write(target: Row) -> None:
+            if target["empty"] is not None:
+                (spark.range(0).select(*(F.lit(None).cast("string").alias(n) for n in target["header"]))
+                 .write.mode("overwrite").parquet(table_path(root, target["empty"])))
+                return
+            rows = spark.read.parquet(f"{staged}/layout={target['layout']}")
+            (rows.select(*(F.col("fields")[i].alias(n) for i, n in enumerate(target["header"])), TABLE)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(TABLE).parquet(root))
+
+        (recs.where("record_no > 1").join(known, "upload_id").select("fields", TABLE, "layout")
+         .write.partitionBy("layout").parquet(staged))
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(write, targets.distinct().collect()))
 
 
 def write_text_files(lines: DataFrame, out: str) -> None:

@@ -253,3 +253,24 @@ def test_write_modes(spark, tmp_dir):
         table = spark.read.parquet(up.table_path(tmp_dir, f"{mode}__{a}"))
         assert sorted(map(tuple, table.collect())) == rows
         assert spark.read.parquet(up.table_path(tmp_dir, f"{mode}__{b}")).columns == ["x", "y"]
+
+
+def test_tables_are_written_in_one_pass_over_the_records(spark, tmp_dir):
+    # Made-up uploads with three headers, and one without rows.
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "upload_id bigint, record_no bigint, fields array<string>"
+    recs = spark.createDataFrame([(u, n, [f"{u}{n}"] * u) for u in (1, 2, 3) for n in (1, 2, 3)] + [(4, 1, ["a"])], schema)
+    heads = [(u, f"t{u}", ["a", "b", "c"][:u], 2) for u in (1, 2, 3)] + [(4, "t4", ["a"], 0)]
+    imported = spark.createDataFrame(heads, "upload_id bigint, table_name string, header array<string>, rows bigint")
+    up.write_tables(recs.mapInArrow(count, schema), imported, tmp_dir)
+    assert read.value == 10
+    for u, name, header, rows in heads:
+        table = spark.read.parquet(up.table_path(tmp_dir, name))
+        assert table.columns == header
+        assert sorted(map(tuple, table.collect())) == [(f"{u}{n}",) * u for n in (2, 3)][:rows]
